@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkgraph.operators import link_reports, quality, redirects, revisions
 from linkgraph.operators import pairs as pair_ops
 from linkgraph.operators import resolve
 from linkgraph.plans import page_pairs
@@ -106,3 +107,145 @@ def distinct_pagelinks(spark: SparkSession, root: str) -> DataFrame:
         .select("pl_from", "pl_from_namespace", "pl_target_id")
         .distinct()
     )
+
+
+# --- link-graph reports -------------------------------------------------------
+
+
+def page_link_degrees(spark: SparkSession, root: str) -> DataFrame:
+    """In- and out-degree of every page in the resolved link graph."""
+    return link_reports.page_link_degrees(_tables(spark, root))
+
+
+def most_linked_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred pages with most distinct linking pages, ties included."""
+    return link_reports.most_linked_pages(_tables(spark, root), 100)
+
+
+def orphaned_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Content pages no other page links to."""
+    return link_reports.orphaned_pages(_tables(spark, root))
+
+
+def dead_end_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Content pages linking to no other existing page."""
+    return link_reports.dead_end_pages(_tables(spark, root))
+
+
+def page_reciprocity(spark: SparkSession, root: str) -> DataFrame:
+    """Per linking page, how many of its links are returned."""
+    return link_reports.page_reciprocity(_tables(spark, root))
+
+
+def reciprocity_by_namespace(spark: SparkSession, root: str) -> DataFrame:
+    """Share of returned links per namespace of the linking page."""
+    return link_reports.reciprocity_by_namespace(_tables(spark, root))
+
+
+def namespace_link_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Page-to-page links counted per pair of namespaces."""
+    return link_reports.namespace_link_matrix(_tables(spark, root))
+
+
+def mutual_degree_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Number of pages with exactly k mutual partners."""
+    return link_reports.mutual_degree_histogram(mutual_page_pairs(spark, root))
+
+
+def mutual_pairs_by_namespace(spark: SparkSession, root: str) -> DataFrame:
+    """Mutual pairs per pair of namespaces."""
+    return link_reports.mutual_pairs_by_namespace(mutual_page_pairs(spark, root), _read(spark, root, "page"))
+
+
+def self_linking_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages linking to themselves, directly or through a redirect."""
+    return link_reports.self_linking_pages(_tables(spark, root))
+
+
+def mutual_pairs_with_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Mutual pairs with readable titles."""
+    return link_reports.mutual_pairs_with_titles(
+        mutual_page_pairs(spark, root), _read(spark, root, "page"), _read(spark, root, "namespaces")
+    )
+
+
+def broken_redirects(spark: SparkSession, root: str) -> DataFrame:
+    """Redirects whose destination names no page."""
+    return redirects.broken_redirects(_read(spark, root, "page"), _read(spark, root, "redirect"))
+
+
+def double_redirects(spark: SparkSession, root: str) -> DataFrame:
+    """Redirects whose destination is itself a redirect."""
+    return redirects.double_redirects(_read(spark, root, "page"), _read(spark, root, "redirect"))
+
+
+def page_alias_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Redirects pointing at each page, with a sample alias."""
+    return redirects.page_alias_counts(_read(spark, root, "page"), _read(spark, root, "redirect"))
+
+
+def redirect_flag_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Pages whose redirect flag disagrees with the redirect table."""
+    return redirects.redirect_flag_mismatch(_read(spark, root, "page"), _read(spark, root, "redirect"))
+
+
+def links_via_redirects(spark: SparkSession, root: str) -> DataFrame:
+    """Per redirect page, how many pages link to it instead of its destination."""
+    return redirects.links_via_redirects(_tables(spark, root))
+
+
+def duplicate_page_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Titles claimed by more than one page id."""
+    return quality.duplicate_page_titles(_read(spark, root, "page"))
+
+
+def dangling_link_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Link rows with a missing source or target, counted by kind."""
+    return quality.dangling_link_rows(_tables(spark, root))
+
+
+def wanted_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Linked titles that have no page."""
+    return quality.wanted_pages(_tables(spark, root))
+
+
+def link_target_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Link targets and link rows resolving to a page, per namespace."""
+    return quality.link_target_resolution(_tables(spark, root))
+
+
+def namespace_page_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Pages, redirects, links and length per namespace."""
+    return quality.namespace_page_summary(
+        _read(spark, root, "page"), _read(spark, root, "pagelinks"), _read(spark, root, "namespaces")
+    )
+
+
+def page_length_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact page-size percentiles per namespace."""
+    return quality.page_length_percentiles(_read(spark, root, "page"))
+
+
+def latest_article_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Current revision of each article."""
+    return revisions.latest_article_revisions(_read(spark, root, "articles"))
+
+
+def article_title_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Articles whose current title disagrees with the page table."""
+    return revisions.article_title_mismatch(_read(spark, root, "articles"), _read(spark, root, "page"))
+
+
+def contributor_edit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Edits and pages per named contributor."""
+    return revisions.contributor_edit_counts(_read(spark, root, "articles"))
+
+
+def revision_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly editing activity."""
+    return revisions.revision_activity_by_month(_read(spark, root, "articles"))
+
+
+def page_latest_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded latest revision against the exported revisions."""
+    return revisions.page_latest_consistency(_read(spark, root, "articles"), _read(spark, root, "page"))

@@ -81,14 +81,20 @@ def reverse_edge_match(edges: DataFrame, src: str = "source_id", dst: str = "tar
 
 
 def reciprocity_flags(edges: DataFrame, src: str = "source_id", dst: str = "target_id") -> DataFrame:
-    """Distinct non-self, non-NULL edges with ``returned`` = the reverse edge exists."""
+    """Distinct non-self, non-NULL edges with ``returned`` = the reverse edge exists.
+
+    The rows are hash-partitioned once on the unordered pair key; both the
+    de-duplication and the window then reuse that partitioning, so the edge
+    list crosses the network once.  A page with a huge out-degree does not make
+    a hot partition, because its edges have as many different pair keys.
+    """
     s, t = F.col(src), F.col(dst)
-    clean = (
-        edges.where(s.isNotNull() & t.isNotNull() & (s != t))
-        .select(s.alias("source_id"), t.alias("target_id"))
-        .distinct()
+    lo, hi = pair_key(s, t)
+    keyed = edges.where(s.isNotNull() & t.isNotNull() & (s != t)).select(
+        lo.alias("_lo"), hi.alias("_hi"), s.alias("source_id"), t.alias("target_id")
     )
-    w = Window.partitionBy(*pair_key("source_id", "target_id"))
-    return clean.select(
+    deduped = keyed.repartition("_lo", "_hi").distinct()
+    w = Window.partitionBy("_lo", "_hi")
+    return deduped.select(
         "source_id", "target_id", (F.count(F.lit(1)).over(w) == 2).alias("returned")
     )

@@ -131,6 +131,22 @@ def raw_edges(tables: LinkTables) -> DataFrame:
     )
 
 
+def link_edges(tables: LinkTables) -> DataFrame:
+    """``E`` rows before de-duplication: (``source_id``, ``target_id``, ``target_namespace``).
+
+    One row per ``pagelinks`` row whose target matches a page, so repeats and
+    their counts are still visible.
+    """
+    tp = target_pages(tables.linktarget, tables.page)
+    pl = link_rows(tables.pagelinks)
+    joined = pl.join(tp, pl["pl_target_id"] == tp["lt_id"], "inner")
+    return joined.select(
+        F.col("pl_from").alias("source_id"),
+        F.col("page_id").alias("target_id"),
+        F.col("page_namespace").alias("target_namespace"),
+    )
+
+
 def page_edges(pagelinks: DataFrame, linktarget: DataFrame, page: DataFrame) -> DataFrame:
     """``E``: distinct (``source_id`` = pl_from, ``target_id`` = page_id).
 
