@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgraph.operators import link_reports, quality, redirects, revisions
+from linkgraph.operators import link_reports, quality, redirects, revisions, updates
 from linkgraph.operators import pairs as pair_ops
 from linkgraph.operators import resolve
-from linkgraph.plans import page_pairs
+from linkgraph.plans import link_changes, page_pairs
 from linkgraph.sources import tables as src
 
 
@@ -249,3 +249,46 @@ def revision_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
 def page_latest_consistency(spark: SparkSession, root: str) -> DataFrame:
     """Recorded latest revision against the exported revisions."""
     return revisions.page_latest_consistency(_read(spark, root, "articles"), _read(spark, root, "page"))
+
+
+# --- link changes -------------------------------------------------------------
+
+
+def apply_link_updates(spark: SparkSession, root: str) -> DataFrame:
+    """The link table after merging the week of link changes."""
+    return updates.apply_link_updates(_read(spark, root, "pagelinks"), _read(spark, root, "link_updates"))
+
+
+def validate_link_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Link-change messages that cannot be applied, counted by reason."""
+    return updates.rejection_counts(updates.validate_link_updates(_read(spark, root, "link_updates")))
+
+
+def late_link_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Daily lateness of link-change messages."""
+    return updates.late_link_updates(_read(spark, root, "link_updates"))
+
+
+def busiest_pages_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Pages with most link changes per hour, ties included."""
+    return updates.busiest_pages_per_hour(_read(spark, root, "link_updates"), 3)
+
+
+def link_churn_per_page(spark: SparkSession, root: str) -> DataFrame:
+    """Per page, link changes and the net change of its outgoing links."""
+    return updates.link_churn_per_page(_read(spark, root, "pagelinks"), _read(spark, root, "link_updates"))
+
+
+def undone_link_insertions(spark: SparkSession, root: str) -> DataFrame:
+    """Insertions deleted again within ten minutes."""
+    return updates.undone_link_insertions(_read(spark, root, "link_updates"), 600)
+
+
+def mutual_pairs_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Mutual pairs gained and lost over the week of link changes."""
+    return link_changes.mutual_pairs_changes(_tables(spark, root), _read(spark, root, "link_updates"))
+
+
+def mutual_pairs_after_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Mutual pairs over the link table after the week of link changes."""
+    return link_changes.mutual_pairs_after_updates(_tables(spark, root), _read(spark, root, "link_updates"))

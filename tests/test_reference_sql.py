@@ -7,8 +7,8 @@ import os
 import pytest
 
 from linkgraph import jobs
-from linkgraph.operators import link_reports, quality, redirects, resolve, revisions
-from linkgraph.plans import page_pairs
+from linkgraph.operators import link_reports, quality, redirects, resolve, revisions, updates
+from linkgraph.plans import link_changes, page_pairs
 from support import assert_matches_sql
 
 CASES = {
@@ -53,6 +53,14 @@ CASES = {
     "contributor_edit_counts": revisions.CONTRIBUTOR_EDIT_COUNTS_SQL,
     "revision_activity_by_month": revisions.REVISION_ACTIVITY_BY_MONTH_SQL,
     "page_latest_consistency": revisions.PAGE_LATEST_CONSISTENCY_SQL,
+    "apply_link_updates": updates.APPLY_LINK_UPDATES_SQL,
+    "validate_link_updates": updates.VALIDATE_LINK_UPDATES_SQL,
+    "late_link_updates": updates.LATE_LINK_UPDATES_SQL,
+    "busiest_pages_per_hour": updates.BUSIEST_PAGES_PER_HOUR_SQL,
+    "link_churn_per_page": updates.LINK_CHURN_PER_PAGE_SQL,
+    "undone_link_insertions": updates.UNDONE_LINK_INSERTIONS_SQL,
+    "mutual_pairs_changes": link_changes.MUTUAL_PAIRS_CHANGES_SQL,
+    "mutual_pairs_after_updates": link_changes.MUTUAL_PAIRS_AFTER_UPDATES_SQL,
 }
 
 
