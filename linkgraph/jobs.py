@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgraph.operators import link_reports, quality, redirects, revisions, updates
+from linkgraph.operators import approx, link_reports, quality, redirects, revisions, updates
 from linkgraph.operators import pairs as pair_ops
 from linkgraph.operators import resolve
 from linkgraph.plans import link_changes, page_pairs
@@ -292,3 +292,31 @@ def mutual_pairs_changes(spark: SparkSession, root: str) -> DataFrame:
 def mutual_pairs_after_updates(spark: SparkSession, root: str) -> DataFrame:
     """Mutual pairs over the link table after the week of link changes."""
     return link_changes.mutual_pairs_after_updates(_tables(spark, root), _read(spark, root, "link_updates"))
+
+
+# --- approximate answers ------------------------------------------------------
+
+
+def approx_distinct_link_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Quick estimate of distinct links, linking pages and targets."""
+    return approx.approx_distinct_link_pairs(_read(spark, root, "pagelinks"))
+
+
+def approx_distinct_linkers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct linking pages per link target."""
+    return approx.approx_distinct_linkers(_read(spark, root, "pagelinks"))
+
+
+def approx_indegree_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate in-degree percentiles over all pages."""
+    return approx.approx_indegree_quantiles(_tables(spark, root))
+
+
+def approx_top_link_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Link targets holding a large share of all link rows."""
+    return approx.approx_top_link_targets(_read(spark, root, "pagelinks"))
+
+
+def sampled_reciprocity_estimate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of returned links estimated from a 1% sample of linking pages."""
+    return approx.sampled_reciprocity_estimate(_tables(spark, root), 0.01)
