@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgraph.operators import approx, link_reports, quality, redirects, revisions, updates
+from linkgraph.operators import approx, link_reports, quality, redirects, revisions, text, updates
 from linkgraph.operators import pairs as pair_ops
 from linkgraph.operators import resolve
 from linkgraph.plans import link_changes, page_pairs
@@ -320,3 +320,26 @@ def approx_top_link_targets(spark: SparkSession, root: str) -> DataFrame:
 def sampled_reciprocity_estimate(spark: SparkSession, root: str) -> DataFrame:
     """Share of returned links estimated from a 1% sample of linking pages."""
     return approx.sampled_reciprocity_estimate(_tables(spark, root), 0.01)
+
+
+# --- article text and titles --------------------------------------------------
+
+
+def wikitext_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links written in each article's current text."""
+    return text.wikitext_links(_read(spark, root, "articles"), _read(spark, root, "namespaces"))
+
+
+def wikitext_links_missing_from_pagelinks(spark: SparkSession, root: str) -> DataFrame:
+    """Written links that the link table does not record."""
+    written = wikitext_links(spark, root)
+    return text.wikitext_links_missing_from_pagelinks(
+        written, _read(spark, root, "linktarget"), _read(spark, root, "pagelinks")
+    )
+
+
+def near_miss_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Link targets and redirect titles that match a page only after normalisation."""
+    return text.near_miss_titles(
+        _read(spark, root, "page"), _read(spark, root, "linktarget"), _read(spark, root, "redirect")
+    )

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from linkgraph import jobs
-from linkgraph.operators import link_reports, quality, redirects, resolve, revisions, updates
+from linkgraph.operators import link_reports, quality, redirects, resolve, revisions, text, updates
 from linkgraph.plans import link_changes, page_pairs
 from support import assert_matches_sql
 
@@ -60,6 +60,9 @@ CASES = {
     "link_churn_per_page": updates.LINK_CHURN_PER_PAGE_SQL,
     "undone_link_insertions": updates.UNDONE_LINK_INSERTIONS_SQL,
     "mutual_pairs_changes": link_changes.MUTUAL_PAIRS_CHANGES_SQL,
+    "wikitext_links": text.WIKITEXT_LINKS_SQL,
+    "wikitext_links_missing_from_pagelinks": text.WIKITEXT_LINKS_MISSING_FROM_PAGELINKS_SQL,
+    "near_miss_titles": text.NEAR_MISS_TITLES_SQL,
     "mutual_pairs_after_updates": link_changes.MUTUAL_PAIRS_AFTER_UPDATES_SQL,
 }
 
