@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkgraph.operators import approx, link_reports, quality, redirects, revisions, text, updates
 from linkgraph.operators import pairs as pair_ops
 from linkgraph.operators import resolve
-from linkgraph.plans import link_changes, page_pairs
+from linkgraph.plans import graph_metrics, link_changes, page_pairs
 from linkgraph.sources import tables as src
 
 
@@ -343,3 +343,51 @@ def near_miss_titles(spark: SparkSession, root: str) -> DataFrame:
     return text.near_miss_titles(
         _read(spark, root, "page"), _read(spark, root, "linktarget"), _read(spark, root, "redirect")
     )
+
+
+# --- whole-graph measures -----------------------------------------------------
+
+
+def mutual_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of the mutual-link graph."""
+    return graph_metrics.mutual_components(_tables(spark, root))
+
+
+def strongly_connected_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Strongly connected components of the resolved link graph."""
+    return graph_metrics.strongly_connected_pages(_tables(spark, root))
+
+
+def link_distance_from_seed(spark: SparkSession, root: str) -> DataFrame:
+    """Fewest clicks from the most linked page to every page it reaches."""
+    return graph_metrics.link_distance_from_seed(_tables(spark, root))
+
+
+def page_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of every page in the resolved link graph."""
+    return graph_metrics.page_rank(_tables(spark, root))
+
+
+def hits_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Hub and authority scores in the resolved link graph."""
+    return graph_metrics.hits_scores(_tables(spark, root))
+
+
+def mutual_core_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Core number of every page in the mutual-link graph."""
+    return graph_metrics.mutual_core_numbers(_tables(spark, root))
+
+
+def mutual_triangles(spark: SparkSession, root: str) -> DataFrame:
+    """Triangles each page belongs to in the mutual-link graph."""
+    return graph_metrics.mutual_triangles(_tables(spark, root))
+
+
+def redirect_closure(spark: SparkSession, root: str) -> DataFrame:
+    """Redirect chains followed to their final page, with loops detected."""
+    return graph_metrics.redirect_closure(_tables(spark, root))
+
+
+def redirect_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Every cycle among redirects, with its members."""
+    return graph_metrics.redirect_cycles(_tables(spark, root))
