@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgraph.operators import approx, link_reports, quality, redirects, revisions, text, updates
+from linkgraph.operators import approx, link_reports, quality, redirects, revisions, text, updates, validation
 from linkgraph.operators import pairs as pair_ops
 from linkgraph.operators import resolve
 from linkgraph.plans import graph_metrics, link_changes, page_pairs
@@ -391,3 +391,18 @@ def redirect_closure(spark: SparkSession, root: str) -> DataFrame:
 def redirect_cycles(spark: SparkSession, root: str) -> DataFrame:
     """Every cycle among redirects, with its members."""
     return graph_metrics.redirect_cycles(_tables(spark, root))
+
+
+def validate_link_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Failing rows of the four link tables, counted per table and rule."""
+    flagged = validation.validate_link_tables(_tables(spark, root), _read(spark, root, "namespaces"))
+    return validation.failure_counts(flagged)
+
+
+def run_validate_link_tables(spark: SparkSession, root: str, quarantine_dir: str, clean_dir: str) -> DataFrame:
+    """Write quarantined and clean rows of the link tables; return the failure counts."""
+    flagged = validation.validate_link_tables(_tables(spark, root), _read(spark, root, "namespaces"))
+    validation.write_validated(flagged, quarantine_dir, clean_dir)
+    return validation.failure_counts(
+        {name: spark.read.parquet(f"{quarantine_dir}/{name}") for name in flagged}
+    )

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from linkgraph import jobs
-from linkgraph.operators import link_reports, quality, redirects, resolve, revisions, text, updates
+from linkgraph.operators import link_reports, quality, redirects, resolve, revisions, text, updates, validation
 from linkgraph.plans import link_changes, page_pairs
 from support import assert_matches_sql
 
@@ -63,6 +63,7 @@ CASES = {
     "wikitext_links": text.WIKITEXT_LINKS_SQL,
     "wikitext_links_missing_from_pagelinks": text.WIKITEXT_LINKS_MISSING_FROM_PAGELINKS_SQL,
     "near_miss_titles": text.NEAR_MISS_TITLES_SQL,
+    "validate_link_tables": validation.VALIDATE_LINK_TABLES_SQL,
     "mutual_pairs_after_updates": link_changes.MUTUAL_PAIRS_AFTER_UPDATES_SQL,
 }
 

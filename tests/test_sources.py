@@ -73,3 +73,17 @@ def test_command_line_lists_queries():
     out = subprocess.run([sys.executable, "-m", "linkgraph", "--list"], capture_output=True, text=True,
                          check=True, cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
     assert "mutual_page_pairs:" in out.stdout
+
+
+def test_validation_writes_quarantine_and_clean_rows(spark, odd, tmp_out):
+    from support import duck_rows
+    from linkgraph.operators.validation import VALIDATE_LINK_TABLES_SQL
+
+    counts = jobs.run_validate_link_tables(spark, odd, f"{tmp_out}/q", f"{tmp_out}/c")
+    assert_matches_sql(counts, odd, VALIDATE_LINK_TABLES_SQL)
+    for name in ("page", "redirect", "linktarget", "pagelinks"):
+        total = duck_rows(odd, f"SELECT COUNT(*) FROM {name}")[1][0][0]
+        quarantined = spark.read.parquet(f"{tmp_out}/q/{name}").count()
+        clean = spark.read.parquet(f"{tmp_out}/c/{name}")
+        assert quarantined + clean.count() == total
+        assert clean.count() == clean.distinct().count()
