@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkgraph.operators import approx, link_reports, quality, redirects, revisions, text, updates, validation
 from linkgraph.operators import pairs as pair_ops
 from linkgraph.operators import resolve
-from linkgraph.plans import graph_metrics, link_changes, page_pairs
+from linkgraph.plans import graph_metrics, learned, link_changes, page_pairs
 from linkgraph.sources import tables as src
 
 
@@ -406,3 +406,26 @@ def run_validate_link_tables(spark: SparkSession, root: str, quarantine_dir: str
     return validation.failure_counts(
         {name: spark.read.parquet(f"{quarantine_dir}/{name}") for name in flagged}
     )
+
+
+# --- learned views ----------------------------------------------------------------
+
+
+def link_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of densely interlinked pages."""
+    return learned.link_communities(_tables(spark, root))
+
+
+def page_link_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """A vector per page from its link neighbourhood."""
+    return learned.page_link_embeddings(_tables(spark, root))
+
+
+def reciprocal_link_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each one-way link will be returned."""
+    return learned.reciprocal_link_classifier(_tables(spark, root))
+
+
+def new_link_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Likely new links per page, judged against the week's insertions."""
+    return learned.new_link_prediction(_tables(spark, root), _read(spark, root, "link_updates"))
