@@ -429,3 +429,13 @@ def reciprocal_link_classifier(spark: SparkSession, root: str) -> DataFrame:
 def new_link_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Likely new links per page, judged against the week's insertions."""
     return learned.new_link_prediction(_tables(spark, root), _read(spark, root, "link_updates"))
+
+
+def similar_outlink_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of pages linking to nearly the same pages."""
+    return learned.similar_outlink_pages(_tables(spark, root))
+
+
+def two_hop_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Per page, distinct pages reachable within one and two clicks."""
+    return graph_metrics.two_hop_reach(_tables(spark, root))

@@ -1,10 +1,11 @@
 """Iterative graph algorithms on edge DataFrames.
 
 Every algorithm is a loop of joins and aggregates.  After each round the
-working set is written with :meth:`DataFrame.checkpoint` to the session's
-shared checkpoint folder (see :func:`linkgraph.session.checkpoint_dir`), which
-cuts the lineage so plans stay small and a lost executor costs one round, not
-the whole computation.  Loops stop on a convergence test computed by Spark
+working set is written as Parquet under the session's shared checkpoint folder
+(see :func:`linkgraph.session.checkpoint_dir`) and read back, which cuts the
+lineage so plans stay small and a lost executor costs one round, not the whole
+computation.  Static inputs read by every round are checkpointed once, which
+keeps their partitioning.  Loops stop on a convergence test computed by Spark
 (one small aggregate per round); no vertex or edge list is ever collected.
 """
 
@@ -13,12 +14,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkgraph.session import checkpoint_dir
+from linkgraph.session import checkpointed, scratch_path
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise loop state as Parquet in a fresh folder under the checkpoint folder.
+
+    Reading it back starts a new lineage whose size estimate is the file
+    size.  (A checkpoint would keep the estimate of the plan that produced
+    it, and state rebuilt from itself every round would compound that
+    estimate round after round.)
+    """
+    path = scratch_path(df.sparkSession, "state")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _keep(df: DataFrame) -> DataFrame:
+    """Checkpoint a static input that every round reads; its partitioning is kept."""
+    return checkpointed(df)
 
 
 def _fingerprint(df: DataFrame, *cols: str) -> tuple:
@@ -91,7 +105,7 @@ def bfs_distances(edges: DataFrame, seed: DataFrame, src: str = "source_id", dst
     current frontier against it.  No depth limit: the loop ends when a level
     adds no new page.
     """
-    e = _cut(
+    e = _keep(
         edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
         .select(F.col(src).alias("s"), F.col(dst).alias("t"))
         .distinct()
@@ -224,7 +238,7 @@ def page_rank(
     n = v.count()
     e = edges.select(F.col(src).alias("s"), F.col(dst).alias("t"))
     outdeg = e.groupBy("s").agg(F.count(F.lit(1)).alias("deg"))
-    w = _cut(e.join(outdeg, "s").select("s", "t", (1.0 / F.col("deg")).alias("w")).repartition("s"))
+    w = _keep(e.join(outdeg, "s").select("s", "t", (1.0 / F.col("deg")).alias("w")).repartition("s"))
     x = _cut(v.select("page_id", F.lit(1.0 / n).alias("x")))
     base = (1.0 - damping) / n
     while True:
@@ -257,7 +271,7 @@ def hits(
     rescaled once per block of ``block`` rounds; the loop stops when neither
     moves by more than ``tol`` between blocks (or after ``max_rounds``).
     """
-    e = _cut(edges.select(F.col(src).alias("s"), F.col(dst).alias("t")).repartition("s"))
+    e = _keep(edges.select(F.col(src).alias("s"), F.col(dst).alias("t")).repartition("s"))
     verts = _cut(e.select(F.explode(F.array("s", "t")).alias("page_id")).distinct())
     hub = _cut(verts.select("page_id", F.lit(1.0).alias("h")))
     auth = verts.select("page_id", F.lit(0.0).alias("a"))
@@ -304,7 +318,7 @@ def core_numbers(edges: DataFrame, a: str = "page_a", b: str = "page_b") -> Data
     and their counts.
     """
     u = _undirected(edges, a, b)
-    adj = _cut(u.unionByName(u.select(F.col("v").alias("u"), F.col("u").alias("v"))).repartition("v"))
+    adj = _keep(u.unionByName(u.select(F.col("v").alias("u"), F.col("u").alias("v"))).repartition("v"))
     est = _cut(adj.groupBy(F.col("u").alias("id")).agg(F.count(F.lit(1)).alias("k")))
     while True:
         nb = adj.join(est.select(F.col("id").alias("v"), F.col("k").alias("kv")), "v")
@@ -437,3 +451,64 @@ def redirect_closure(rmap: DataFrame) -> DataFrame:
         if walks.isEmpty():
             break
     return done
+
+
+# --- two-hop reach ----------------------------------------------------------------------
+
+def two_hop_reach(edges: DataFrame, heavy_in_degree: int = 1000, src: str = "source_id",
+                  dst: str = "target_id") -> DataFrame:
+    """Per source page: distinct pages at one click, and other pages within two clicks.
+
+    Exact, without expanding every path through heavily linked pages.  A
+    middle page with in-degree below ``heavy_in_degree`` is expanded as usual
+    (its in-links times its out-links, at most ``heavy_in_degree`` rows per
+    out-link).  A heavy middle is never expanded per source: sources are
+    grouped by the set of heavy pages they link to, each distinct set's
+    union of out-links is built once, and a source's count is
+
+        |union minus itself| + |pages reached otherwise, not in the union, not itself|
+
+    where the second term is one anti-join against the union.  ``edges`` must
+    be free of NULLs and self-edges.
+    """
+    e = _cut(edges.select(F.col(src).alias("s"), F.col(dst).alias("t")).distinct())
+    indeg = e.groupBy(F.col("t").alias("m")).agg(F.count(F.lit(1)).alias("indeg"))
+    heavy = _cut(indeg.where(F.col("indeg") >= heavy_in_degree).select("m"))
+    reach1 = e.groupBy("s").agg(F.count(F.lit(1)).alias("reach_1"))
+    # pages reached through light middles, and directly
+    light_first = e.join(heavy.select(F.col("m").alias("t")), "t", "left_anti").select("s", F.col("t").alias("m"))
+    second = light_first.join(e.select(F.col("s").alias("m"), F.col("t")), "m").select("s", "t")
+    reached = e.unionByName(second).where(F.col("s") != F.col("t")).distinct()
+    # heavy-link signatures and their unions
+    sig = e.join(heavy.select(F.col("m").alias("t")), "t", "left_semi").groupBy("s").agg(
+        F.array_sort(F.collect_list("t")).alias("sig")
+    ).select("s", F.xxhash64("sig").alias("sig_id"), "sig")
+    sigs = _cut(sig.select("sig_id", "sig").distinct())
+    union = _cut(
+        sigs.select("sig_id", F.explode("sig").alias("h"))
+        .join(e.select(F.col("s").alias("h"), "t"), "h")
+        .select("sig_id", "t")
+        .distinct()
+    )
+    union_size = union.groupBy("sig_id").agg(F.count(F.lit(1)).alias("u"))
+    src_sig = sig.select("s", "sig_id")
+    self_in_union = src_sig.join(union.select("sig_id", F.col("t").alias("s")), ["sig_id", "s"], "left_semi").select(
+        "s", F.lit(1).alias("self_in")
+    )
+    outside = (
+        reached.join(src_sig, "s", "left")
+        .join(union, ["sig_id", "t"], "left_anti")
+        .groupBy("s")
+        .agg(F.count(F.lit(1)).alias("rest"))
+    )
+    out = (
+        reach1.join(src_sig, "s", "left")
+        .join(union_size, "sig_id", "left")
+        .join(self_in_union, "s", "left")
+        .join(outside, "s", "left")
+    )
+    reach2 = (
+        F.coalesce("u", F.lit(0)) - F.coalesce("self_in", F.lit(0)) + F.coalesce("rest", F.lit(0))
+    ).cast("long")
+    return out.select(F.col("s").alias("page_id"), F.col("reach_1").cast("long").alias("reach_1"),
+                      reach2.alias("reach_2"))

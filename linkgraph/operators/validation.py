@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkgraph.session import checkpointed
 from linkgraph.sources.tables import LinkTables
 
 RULES = ("null_id", "null_title", "unknown_namespace", "repeated_row", "edge_whitespace")
@@ -85,7 +86,7 @@ def failure_counts(flagged: dict[str, DataFrame]) -> DataFrame:
 def write_validated(flagged: dict[str, DataFrame], quarantine_dir: str, clean_dir: str) -> None:
     """Failing rows with their rules to ``quarantine_dir/<table>``, passing rows to ``clean_dir/<table>``."""
     for name, df in flagged.items():
-        df = df.checkpoint(eager=True)
+        df = checkpointed(df)
         df.where(F.size("failed_rules") > 0).write.mode("overwrite").parquet(f"{quarantine_dir}/{name}")
         df.where(F.size("failed_rules") == 0).drop("failed_rules").write.mode("overwrite").parquet(
             f"{clean_dir}/{name}"

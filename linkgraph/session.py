@@ -76,3 +76,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark)
     token = os.urandom(6).hex()
     return f"{base.rstrip('/')}/{name}-{token}"
+
+
+def checkpointed(df):
+    """Reliable checkpoint of ``df`` into the shared checkpoint folder (lineage cut, partitioning kept)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkgraph.operators.updates import LINK_KEY, current_links, link_decisions, usable_updates
-from linkgraph.session import checkpoint_dir
+from linkgraph.session import checkpointed
 
 STORE_COLUMNS = [
     "pl_from", "pl_target_id", "pl_from_namespace", "present", "decided_time", "decided_update_id", "bucket",
@@ -61,8 +61,7 @@ def merge_link_updates(spark: SparkSession, path: str, updates: DataFrame, bucke
     it after the store has been rewritten.
     """
     dec = link_decisions(usable_updates(updates)).withColumn("bucket", bucket_of(F.col("pl_from"), buckets))
-    checkpoint_dir(spark)
-    dec = dec.checkpoint(eager=True)
+    dec = checkpointed(dec)
     touched = [r[0] for r in dec.select("bucket").distinct().collect()]
     if not touched:
         return dec.select(*LINK_KEY, F.lit(None).cast("boolean").alias("was_present"),
@@ -81,7 +80,7 @@ def merge_link_updates(spark: SparkSession, path: str, updates: DataFrame, bucke
         F.col("decided_time").isNull()
         | (F.struct("d_time", "d_id") > F.struct("decided_time", "decided_update_id"))
     )
-    merged = j.select(
+    merged = checkpointed(j.select(
         *LINK_KEY,
         F.when(newer & F.col("d_present"), F.col("d_ns"))
         .otherwise(F.col("pl_from_namespace")).cast("int").alias("pl_from_namespace"),
@@ -91,7 +90,7 @@ def merge_link_updates(spark: SparkSession, path: str, updates: DataFrame, bucke
         F.coalesce("bucket", "d_bucket").alias("bucket"),
         F.coalesce(F.col("present"), F.lit(False)).alias("was_present"),
         newer.alias("_newer"),
-    ).checkpoint(eager=True)
+    ))
     changed = merged.where(F.col("_newer"))
     changed_buckets = [r[0] for r in changed.select("bucket").distinct().collect()]
     if changed_buckets:

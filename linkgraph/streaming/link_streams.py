@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkgraph.functions.pairs import pair_key
+from linkgraph.operators.resolve import resolved_target_pages
 from linkgraph.operators.revisions import utc_date
 from linkgraph.operators.updates import first_copies, normalised_action, validate_link_updates
 from linkgraph.sources.tables import LINK_UPDATE_SCHEMA, LinkTables
+from linkgraph.session import checkpoint_dir, checkpointed
 from linkgraph.streaming.link_store import bucket_of, merge_link_updates, present_links
 
 
@@ -60,7 +62,7 @@ def ingest_link_updates(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         firsts = first_copies(batch).withColumn("event_date", utc_date(F.col("event_time")))
-        firsts = firsts.checkpoint(eager=True)
+        firsts = checkpointed(firsts)
         dates = [r[0] for r in firsts.select("event_date").distinct().collect()]
         if not dates:
             return
@@ -71,8 +73,6 @@ def ingest_link_updates(
         cols = [f.name for f in LINK_UPDATE_SCHEMA.fields] + ["event_date"]
         firsts.select(*cols).write.mode("append").partitionBy("event_date").parquet(table_dir)
 
-    from linkgraph.session import checkpoint_dir
-
     checkpoint_dir(spark)
     return _start(read_link_update_stream(spark, source_dir, files_per_batch), checkpoint_location,
                   write_batch, available_now)
@@ -91,14 +91,12 @@ def stream_link_state(
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.checkpoint(eager=True)
+        batch = checkpointed(batch)
         rejected = validate_link_updates(batch).withColumn("batch_id", F.lit(batch_id))
         (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(quarantine_dir))
         merge_link_updates(spark, store_path, batch, buckets)
 
-    from linkgraph.session import checkpoint_dir
-
     checkpoint_dir(spark)
     return _start(read_link_update_stream(spark, source_dir, files_per_batch), checkpoint_location,
                   merge_batch, available_now)
@@ -141,13 +139,10 @@ def stream_mutual_pairs(
     additions and removals are written to ``events_path`` per batch id, and
     the pair buckets that changed are rewritten in place.
     """
-    from linkgraph.operators.resolve import resolved_target_pages
-    from linkgraph.session import checkpoint_dir
-
     checkpoint_dir(spark)
-    targets = resolved_target_pages(tables.linktarget, tables.page, tables.redirect).select(
+    targets = checkpointed(resolved_target_pages(tables.linktarget, tables.page, tables.redirect).select(
         "lt_id", "final_id"
-    ).checkpoint(eager=True)
+    ))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         changed = merge_link_updates(spark, store_path, batch, buckets)
@@ -155,7 +150,7 @@ def stream_mutual_pairs(
             F.col("pl_from").alias("s"), F.col("final_id").alias("t")
         ).where(F.col("s") != F.col("t"))
         lo, hi = pair_key("s", "t")
-        affected = ends.select(lo.alias("page_a"), hi.alias("page_b")).distinct().checkpoint(eager=True)
+        affected = checkpointed(ends.select(lo.alias("page_a"), hi.alias("page_b")).distinct())
         pages = affected.select(F.explode(F.array("page_a", "page_b")).alias("pl_from")).distinct()
         link_buckets = [r[0] for r in pages.select(bucket_of(F.col("pl_from"), buckets)).distinct().collect()]
         if not link_buckets:
@@ -176,7 +171,7 @@ def stream_mutual_pairs(
         before = stored.join(affected, ["page_a", "page_b"], "left_semi").select("page_a", "page_b")
         added = now.join(before, ["page_a", "page_b"], "left_anti").withColumn("change", F.lit("added"))
         removed = before.join(now, ["page_a", "page_b"], "left_anti").withColumn("change", F.lit("removed"))
-        events = added.unionByName(removed).withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
+        events = checkpointed(added.unionByName(removed).withColumn("batch_id", F.lit(batch_id)))
         (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(events_path))
         if events.isEmpty():
@@ -185,9 +180,9 @@ def stream_mutual_pairs(
         kept = spark.read.parquet(pairs_path).where(F.col("bucket").isin(rewrite)).join(
             removed.select("page_a", "page_b"), ["page_a", "page_b"], "left_anti"
         ).select("page_a", "page_b")
-        new_rows = kept.unionByName(added.select("page_a", "page_b")).withColumn(
+        new_rows = checkpointed(kept.unionByName(added.select("page_a", "page_b")).withColumn(
             "bucket", bucket_of(F.col("page_a"), buckets)
-        ).checkpoint(eager=True)
+        ))
         (new_rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(pairs_path))
 

@@ -138,3 +138,21 @@ def test_components_on_a_long_path(spark):
     got = {r[0]: r[1] for r in graph.connected_components(df).collect()}
     assert all(got[i] == 1 for i in range(1, 201))
     assert got[500] == got[501] == 500
+
+
+TWO_HOP_SQL = _G + """,
+R2 AS (SELECT s, t FROM G UNION SELECT x.s, y.t FROM G x JOIN G y ON x.t = y.s)
+SELECT g.s AS page_id, g.n AS reach_1,
+  (SELECT COUNT(DISTINCT r.t) FROM R2 r WHERE r.s = g.s AND r.t <> g.s) AS reach_2
+FROM (SELECT s, COUNT(*) AS n FROM G GROUP BY s) g"""
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("heavy", [1000, 3, 10**9])
+def test_two_hop_reach(spark, data_dir, folder, heavy):
+    from linkgraph.plans.graph_metrics import two_hop_reach
+    from linkgraph.sources.tables import read_link_tables
+    from support import assert_matches_sql
+
+    root = os.path.join(data_dir, folder)
+    assert_matches_sql(two_hop_reach(read_link_tables(spark, root), heavy), root, TWO_HOP_SQL)
