@@ -11,11 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgraph.operators import approx, link_reports, quality, redirects, revisions, text, updates, validation
+from linkgraph.operators import (
+    approx,
+    link_reports,
+    quality,
+    redirects,
+    revisions,
+    stages,
+    text,
+    updates,
+    validation,
+)
 from linkgraph.operators import pairs as pair_ops
 from linkgraph.operators import resolve
 from linkgraph.plans import graph_metrics, learned, link_changes, page_pairs
 from linkgraph.sources import tables as src
+from linkgraph.sources.sinks import write_parquet
 
 
 def _tables(spark: SparkSession, root: str) -> src.LinkTables:
@@ -439,3 +450,39 @@ def similar_outlink_pages(spark: SparkSession, root: str) -> DataFrame:
 def two_hop_reach(spark: SparkSession, root: str) -> DataFrame:
     """Per page, distinct pages reachable within one and two clicks."""
     return graph_metrics.two_hop_reach(_tables(spark, root))
+
+
+# --- stage utilities ----------------------------------------------------------------
+
+
+def named_views(spark: SparkSession, root: str) -> DataFrame:
+    """The redirect map through Spark SQL over the inputs registered as views."""
+    return stages.redirect_map_by_sql(spark, _read(spark, root, "page"), _read(spark, root, "redirect"))
+
+
+def persisted_stage(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of the page edges and their direct mutual pairs, from one cached edge relation."""
+    edges = page_edges(spark, root)
+    with stages.persisted_stage(edges) as cached:
+        n_edges = cached.count()
+        n_mutual = pair_ops.mutual_pairs(cached).count()
+    return spark.createDataFrame([("E", n_edges), ("mutual_pairs", n_mutual)], "relation string, n_rows long")
+
+
+def project_rename(spark: SparkSession, root: str) -> DataFrame:
+    """The redirect table with descriptive column names."""
+    return stages.project_rename(
+        _read(spark, root, "redirect"),
+        {"rd_from": "redirect_page_id", "rd_namespace": "target_namespace", "rd_title": "target_title"},
+    )
+
+
+def write_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Write the as-written pairs and then the mutual pairs to one new folder; read back the survivor."""
+    from linkgraph.session import scratch_path
+
+    out = scratch_path(spark, "pairs")
+    tables = _tables(spark, root)
+    write_parquet(page_pairs.page_pairs_as_written(tables), out)
+    write_parquet(page_pairs.mutual_page_pairs(tables), out)
+    return spark.read.parquet(out)

@@ -144,3 +144,8 @@ SELECT s AS source_id, t AS target_id FROM E
 ORDER BY s ASC NULLS FIRST, t ASC LIMIT 20"""
 
 DISTINCT_PAGELINKS_SQL = """SELECT DISTINCT pl_from, pl_from_namespace, pl_target_id FROM pagelinks"""
+
+PERSISTED_STAGE_SQL = f"""WITH {LINK_RELATIONS_SQL}
+SELECT 'E' AS relation, COUNT(*) AS n_rows FROM E
+UNION ALL
+SELECT 'mutual_pairs', COUNT(*) FROM E x JOIN E y ON x.s = y.t AND x.t = y.s WHERE x.s < x.t"""

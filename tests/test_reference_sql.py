@@ -7,7 +7,17 @@ import os
 import pytest
 
 from linkgraph import jobs
-from linkgraph.operators import link_reports, quality, redirects, resolve, revisions, text, updates, validation
+from linkgraph.operators import (
+    link_reports,
+    quality,
+    redirects,
+    resolve,
+    revisions,
+    stages,
+    text,
+    updates,
+    validation,
+)
 from linkgraph.plans import link_changes, page_pairs
 from support import assert_matches_sql
 
@@ -64,6 +74,10 @@ CASES = {
     "wikitext_links_missing_from_pagelinks": text.WIKITEXT_LINKS_MISSING_FROM_PAGELINKS_SQL,
     "near_miss_titles": text.NEAR_MISS_TITLES_SQL,
     "validate_link_tables": validation.VALIDATE_LINK_TABLES_SQL,
+    "named_views": resolve.REDIRECT_MAP_SQL,
+    "persisted_stage": page_pairs.PERSISTED_STAGE_SQL,
+    "project_rename": stages.PROJECT_RENAME_SQL,
+    "write_pairs": page_pairs.MUTUAL_PAGE_PAIRS_SQL,
     "mutual_pairs_after_updates": link_changes.MUTUAL_PAIRS_AFTER_UPDATES_SQL,
 }
 
