@@ -486,3 +486,27 @@ def write_pairs(spark: SparkSession, root: str) -> DataFrame:
     write_parquet(page_pairs.page_pairs_as_written(tables), out)
     write_parquet(page_pairs.mutual_page_pairs(tables), out)
     return spark.read.parquet(out)
+
+
+def run_apply_link_updates(spark: SparkSession, root: str, store_path: str, buckets: int = 64) -> DataFrame:
+    """Merge the link changes under ``root`` into the link store at ``store_path``, in place.
+
+    The store is created from ``pagelinks`` on first use.  Only buckets whose
+    links change are rewritten, and running again with the same messages
+    writes nothing.  Returns the current link set.
+    """
+    from linkgraph.streaming import link_store
+
+    if _existing_table(spark, store_path) is None:
+        link_store.init_link_store(_read(spark, root, "pagelinks"), store_path, buckets)
+    link_store.merge_link_updates(spark, store_path, _read(spark, root, "link_updates"), buckets)
+    return link_store.present_links(spark, store_path)
+
+
+def _existing_table(spark: SparkSession, path: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None

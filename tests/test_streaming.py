@@ -100,3 +100,16 @@ def test_windowed_counts_close_windows_once(spark):
             for r in spark.read.parquet(out).collect()}
     assert (dt.datetime(2026, 12, 1, 0, 0), "insert", 5) in rows
     assert (dt.datetime(2026, 12, 1, 1, 0), "insert", 1) in rows
+
+
+def test_in_place_merge_job_matches_batch_and_is_idempotent(spark, odd):
+    from linkgraph import jobs
+    from linkgraph.operators.updates import APPLY_LINK_UPDATES_SQL
+    from support import assert_matches_sql
+
+    store = scratch_path(spark, "merge-job")
+    first = jobs.run_apply_link_updates(spark, odd, store, buckets=8)
+    assert_matches_sql(first, odd, APPLY_LINK_UPDATES_SQL)
+    before = _files(store)
+    jobs.run_apply_link_updates(spark, odd, store, buckets=8)
+    assert _files(store) == before
