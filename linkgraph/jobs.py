@@ -510,3 +510,8 @@ def _existing_table(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     except AnalysisException:
         return None
+
+
+def cocited_page_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of pages that at least fifty pages link to together."""
+    return graph_metrics.cocited_page_pairs(_tables(spark, root), 50)

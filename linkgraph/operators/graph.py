@@ -512,3 +512,74 @@ def two_hop_reach(edges: DataFrame, heavy_in_degree: int = 1000, src: str = "sou
     ).cast("long")
     return out.select(F.col("s").alias("page_id"), F.col("reach_1").cast("long").alias("reach_1"),
                       reach2.alias("reach_2"))
+
+
+# --- co-citation ----------------------------------------------------------------------
+
+def cocited_pairs(edges: DataFrame, min_count: int = 50, heavy_out_degree: int = 1000,
+                  src: str = "source_id", dst: str = "target_id") -> DataFrame:
+    """Pairs ``page_a < page_b`` linked together by at least ``min_count`` distinct pages.
+
+    Exact.  Targets with fewer than ``min_count`` in-links cannot qualify and
+    are dropped first.  A linking page with fewer than ``heavy_out_degree``
+    remaining out-links ("light") contributes its pairs directly, at most
+    ``heavy_out_degree`` rows per link.  The few heavy linking pages are never
+    expanded into pairs: each target gets the sorted list of heavy pages
+    linking it, and
+
+    * pairs seen among light pages add the size of the intersection of the
+      two lists;
+    * pairs never seen among light pages qualify only if their lists share at
+      least ``min_count`` heavy pages; such pairs are found between distinct
+      lists (grouped targets share a list), and every pair produced this way
+      is part of the result.
+    """
+    e = edges.select(F.col(src).alias("s"), F.col(dst).alias("t")).where(
+        F.col("s").isNotNull() & F.col("t").isNotNull() & (F.col("s") != F.col("t"))
+    ).distinct()
+    popular = e.groupBy("t").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count).select("t")
+    e = _keep(e.join(popular, "t", "left_semi"))
+    outdeg = e.groupBy("s").agg(F.count(F.lit(1)).alias("d"))
+    heavy_src = outdeg.where(F.col("d") >= heavy_out_degree).select("s")
+    light_e = e.join(heavy_src, "s", "left_anti")
+    heavy_e = e.join(heavy_src, "s", "left_semi")
+    light = (
+        light_e.select("s", F.col("t").alias("page_a"))
+        .join(light_e.select("s", F.col("t").alias("page_b")), "s")
+        .where(F.col("page_a") < F.col("page_b"))
+        .groupBy("page_a", "page_b")
+        .agg(F.count(F.lit(1)).alias("n_light"))
+    )
+    sig = _cut(heavy_e.groupBy("t").agg(F.array_sort(F.collect_list("s")).alias("sig")))
+    sa = sig.select(F.col("t").alias("page_a"), F.col("sig").alias("sa"))
+    sb = sig.select(F.col("t").alias("page_b"), F.col("sig").alias("sb"))
+    empty = F.array().cast("array<bigint>")
+    seen = light.join(sa, "page_a", "left").join(sb, "page_b", "left").select(
+        "page_a", "page_b",
+        (F.col("n_light") + F.size(F.array_intersect(F.coalesce("sa", empty), F.coalesce("sb", empty))))
+        .alias("cocitations"),
+    ).where(F.col("cocitations") >= min_count)
+    big = sig.where(F.size("sig") >= min_count).select("t", "sig", F.xxhash64("sig").alias("sig_id"))
+    lists = _cut(big.select("sig_id", "sig").distinct())
+    members = big.select("sig_id", "t")
+    by_source = lists.select("sig_id", F.explode("sig").alias("h"))
+    list_pairs = (
+        by_source.select(F.col("sig_id").alias("id1"), "h")
+        .join(by_source.select(F.col("sig_id").alias("id2"), "h"), "h")
+        .where(F.col("id1") <= F.col("id2"))
+        .groupBy("id1", "id2")
+        .agg(F.count(F.lit(1)).alias("overlap"))
+        .where(F.col("overlap") >= min_count)
+    )
+    heavy_only = (
+        list_pairs.join(members.select(F.col("sig_id").alias("id1"), F.col("t").alias("x")), "id1")
+        .join(members.select(F.col("sig_id").alias("id2"), F.col("t").alias("y")), "id2")
+        .where(F.col("x") != F.col("y"))
+        .select(F.least("x", "y").alias("page_a"), F.greatest("x", "y").alias("page_b"),
+                F.col("overlap").alias("cocitations"))
+        .distinct()
+        .join(light.select("page_a", "page_b"), ["page_a", "page_b"], "left_anti")
+    )
+    return seen.unionByName(heavy_only).select(
+        "page_a", "page_b", F.col("cocitations").cast("long").alias("cocitations")
+    )

@@ -140,19 +140,39 @@ def test_components_on_a_long_path(spark):
     assert got[500] == got[501] == 500
 
 
-TWO_HOP_SQL = _G + """,
-R2 AS (SELECT s, t FROM G UNION SELECT x.s, y.t FROM G x JOIN G y ON x.t = y.s)
-SELECT g.s AS page_id, g.n AS reach_1,
-  (SELECT COUNT(DISTINCT r.t) FROM R2 r WHERE r.s = g.s AND r.t <> g.s) AS reach_2
-FROM (SELECT s, COUNT(*) AS n FROM G GROUP BY s) g"""
-
-
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("heavy", [1000, 3, 10**9])
 def test_two_hop_reach(spark, data_dir, folder, heavy):
-    from linkgraph.plans.graph_metrics import two_hop_reach
+    from linkgraph.plans.graph_metrics import TWO_HOP_REACH_SQL, two_hop_reach
     from linkgraph.sources.tables import read_link_tables
     from support import assert_matches_sql
 
     root = os.path.join(data_dir, folder)
-    assert_matches_sql(two_hop_reach(read_link_tables(spark, root), heavy), root, TWO_HOP_SQL)
+    assert_matches_sql(two_hop_reach(read_link_tables(spark, root), heavy), root, TWO_HOP_REACH_SQL)
+
+
+def _cocited_sql(c):
+    return _G + f"""
+SELECT x.t AS page_a, y.t AS page_b, COUNT(*) AS cocitations
+FROM G x JOIN G y ON x.s = y.s AND x.t < y.t GROUP BY 1, 2 HAVING COUNT(*) >= {c}"""
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("min_count,heavy", [(50, 1000), (5, 1000), (5, 20), (3, 5), (2, 10**9)])
+def test_cocited_page_pairs(spark, data_dir, folder, min_count, heavy):
+    from linkgraph.plans.graph_metrics import cocited_page_pairs
+    from linkgraph.sources.tables import read_link_tables
+    from support import assert_matches_sql
+
+    root = os.path.join(data_dir, folder)
+    df = cocited_page_pairs(read_link_tables(spark, root), min_count, heavy)
+    assert_matches_sql(df, root, _cocited_sql(min_count))
+
+
+def test_cocited_pairs_of_one_heavy_group(spark):
+    # pages 1..60 each link to both 100 and 101, and page 1000 links to 70 pages including both
+    edges = [(s, 100) for s in range(1, 61)] + [(s, 101) for s in range(1, 61)]
+    edges += [(1000, t) for t in range(100, 170)]
+    df = spark.createDataFrame(edges, "source_id long, target_id long")
+    got = {(r[0], r[1]): r[2] for r in graph.cocited_pairs(df, min_count=50, heavy_out_degree=10).collect()}
+    assert got == {(100, 101): 61}
