@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
 from collections import Counter
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkgraph.operators import learning
@@ -48,8 +48,7 @@ def test_mutual_partners_are_more_similar_than_random_pages(spark, sf01):
     eb = emb.select(F.col("page_id").alias("page_b"), F.col("embedding").alias("eb"))
     mutual = pairs.join(ea, "page_a").join(eb, "page_b").agg(F.avg(learning.cosine(F.col("ea"), F.col("eb")))).first()[0]
     # random pairs: shift page ids by a fixed offset within the embedded set
-    ranked = emb.select("page_id", "embedding", F.row_number().over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("page_id")).alias("k"))
+    ranked = emb.select("page_id", "embedding", F.row_number().over(Window.orderBy("page_id")).alias("k"))
     shifted = ranked.select(F.col("embedding").alias("e1"), (F.col("k") + 997).alias("k")).join(
         ranked.select(F.col("embedding").alias("e2"), "k"), "k")
     baseline = shifted.agg(F.avg(learning.cosine(F.col("e1"), F.col("e2")))).first()[0]

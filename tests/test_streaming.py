@@ -6,8 +6,6 @@ import datetime as dt
 import glob
 import os
 
-from pyspark.sql import functions as F
-
 from linkgraph.operators.updates import apply_link_updates
 from linkgraph.session import scratch_path
 from linkgraph.sources.tables import LINK_UPDATE_SCHEMA
