@@ -45,7 +45,7 @@ def mutual_page_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_pairs_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """The original job's output: ordered redirect pairs, NULLs kept."""
+    """The legacy pair output: ordered redirect pairs, NULLs kept."""
     return page_pairs.page_pairs_as_written(_tables(spark, root))
 
 
@@ -87,7 +87,7 @@ def resolve_edge_targets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def redirect_source_links(spark: SparkSession, root: str) -> DataFrame:
-    """The original left join of redirect pairs against link sources."""
+    """Redirect pairs left-joined against link sources (the legacy relation ``F``)."""
     return resolve.redirect_source_links(_tables(spark, root))
 
 

@@ -207,7 +207,7 @@ def edge_sources(tables: LinkTables, candidates: DataFrame, key: str) -> DataFra
 
 
 def redirect_source_links(tables: LinkTables) -> DataFrame:
-    """``F``: the original job's left join of ``R`` against link sources.
+    """``F``: the legacy left join of ``R`` against link sources.
 
     For each (s, t) of ``R``: (s, t) when s is the source of some ``E`` edge,
     else (NULL, t); distinct.  Link targets of ``E`` never appear.

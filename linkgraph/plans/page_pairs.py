@@ -4,9 +4,10 @@ Two results are built from the same inputs and kept apart on purpose:
 
 * :func:`mutual_page_pairs` - the documented job: every pair of pages that
   link to each other, directly or through one redirect.
-* :func:`page_pairs_as_written` - what the original code actually computes:
-  redirect pairs, ordered by the two-branch rule, with NULLs kept and no
-  reciprocity test.  Kept for parity with outputs produced by that code.
+* :func:`page_pairs_as_written` - the legacy pair output: redirect pairs,
+  ordered by the two-branch rule, with NULLs kept and no reciprocity test.
+  Kept so that new results can be compared with pair tables written in that
+  form.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def page_pairs_as_written(tables: LinkTables) -> DataFrame:
 
 
 def stage_counts(tables: LinkTables) -> DataFrame:
-    """Row counts of the original job's relations ``R``, ``L``, ``E``, ``F`` and ``P``.
+    """Row counts of the legacy pair output's relations ``R``, ``L``, ``E``, ``F`` and ``P``.
 
     Each count is a one-row aggregate; their union runs as a single job, and
     the shared scans and title-join exchanges are reused across branches.
@@ -87,7 +88,7 @@ def run_mutual_page_pairs(spark: SparkSession, input_root: str, output_path: str
 
 
 def run_page_pairs_as_written(spark: SparkSession, input_root: str, output_path: str) -> None:
-    """Submitted job reproducing the original output."""
+    """Submitted job writing the legacy pair output."""
     tables = read_link_tables(spark, input_root)
     write_parquet(page_pairs_as_written(tables), output_path)
 
