@@ -218,7 +218,7 @@ def page_rank(
     vertices: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-7,
+    tol: float = 1e-6,
     block: int = 8,
     src: str = "source_id",
     dst: str = "target_id",
