@@ -7,7 +7,8 @@ from linkgraph.session import RECOMMENDED_CONF, checkpoint_dir, scratch_path
 
 def test_checkpoint_folder_comes_from_the_session(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
-    assert checkpoint_dir(spark).endswith(configured.rstrip("/").split("/")[-1])
+    # Spark keeps its checkpoints in a subfolder of the configured one
+    assert configured.rstrip("/").split("/")[-1] in checkpoint_dir(spark)
 
 
 def test_scratch_paths_are_fresh_and_under_the_checkpoint_folder(spark):
