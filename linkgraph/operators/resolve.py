@@ -14,7 +14,8 @@ Relations built here (names used throughout the package):
 
 Plan shape.  ``pagelinks`` is by far the largest input and is heavily skewed on
 its target id, so every composite here touches it exactly once, through one
-equi-join on the target id.  Everything else (title matching, redirect
+equi-join on the target id (:func:`join_links_to_targets`, which joins the
+rows of the few hot targets map-side).  Everything else (title matching, redirect
 resolution, de-duplication of link-target copies) happens on the link-target
 side, which is an order of magnitude smaller, before that join.
 """
@@ -113,6 +114,53 @@ def link_rows(pagelinks: DataFrame) -> DataFrame:
     return pagelinks.select("pl_from", "pl_target_id")
 
 
+#: Link targets holding at least this share of all link rows are joined map-side.
+HOT_TARGET_SHARE = 0.01
+#: Largest number of matched rows of hot targets that is broadcast to every task.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def hot_link_targets(pagelinks: DataFrame, min_share: float = HOT_TARGET_SHARE) -> list[int]:
+    """Target ids holding at least ``min_share`` of all link rows (at most 1 / ``min_share`` ids)."""
+    from linkgraph.operators.approx import heavy_hitters
+
+    rows = heavy_hitters(link_rows(pagelinks), "pl_target_id", min_share).select("pl_target_id").collect()
+    return [r[0] for r in rows]
+
+
+def join_links_to_targets(pagelinks: DataFrame, targets: DataFrame,
+                          hot_share: float | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``pagelinks`` rows joined with ``targets`` (keyed by ``lt_id``), hot targets split off.
+
+    One link target can hold a large share of all link rows.  Those rows are
+    not shuffled at all: the few hot target ids are found first (a bounded
+    list), their matches in ``targets`` are broadcast - after checking they
+    are at most :data:`MAX_BROADCAST_ROWS` rows, else the split is skipped -
+    and the hot link rows are joined map-side.  Only the remaining rows go
+    through the shuffled join, where adaptive skew handling still splits any
+    partition that is left unbalanced.  ``hot_share`` defaults to
+    :data:`HOT_TARGET_SHARE`; 0 disables the split.  Columns named in
+    ``keep`` are carried along with the two link columns.
+    """
+    pl = pagelinks.select("pl_from", "pl_target_id", *keep)
+    share = HOT_TARGET_SHARE if hot_share is None else hot_share
+    hot = hot_link_targets(pagelinks, share) if share else []
+    if hot:
+        is_hot_target = F.col("lt_id").isin(hot)
+        hot_targets = targets.where(is_hot_target)
+        if hot_targets.count() <= MAX_BROADCAST_ROWS:
+            is_hot_link = F.col("pl_target_id").isin(hot)
+            hot_part = pl.where(is_hot_link).join(
+                F.broadcast(hot_targets), F.col("pl_target_id") == F.col("lt_id"), "inner"
+            )
+            cold_targets = targets.where(~is_hot_target)
+            cold_part = pl.where(~is_hot_link).join(
+                cold_targets, pl["pl_target_id"] == cold_targets["lt_id"], "inner"
+            )
+            return hot_part.unionByName(cold_part)
+    return pl.join(targets, pl["pl_target_id"] == targets["lt_id"], "inner")
+
+
 def raw_edges(tables: LinkTables) -> DataFrame:
     """``pagelinks`` joined once with resolved link targets, not de-duplicated.
 
@@ -122,8 +170,7 @@ def raw_edges(tables: LinkTables) -> DataFrame:
     de-duplication into their own aggregate.
     """
     rt = resolved_target_pages(tables.linktarget, tables.page, tables.redirect)
-    pl = link_rows(tables.pagelinks)
-    joined = pl.join(rt, pl["pl_target_id"] == rt["lt_id"], "inner")
+    joined = join_links_to_targets(tables.pagelinks, rt)
     return joined.select(
         F.col("pl_from").alias("source_id"),
         F.col("page_id").alias("target_id"),
@@ -138,8 +185,7 @@ def link_edges(tables: LinkTables) -> DataFrame:
     their counts are still visible.
     """
     tp = target_pages(tables.linktarget, tables.page)
-    pl = link_rows(tables.pagelinks)
-    joined = pl.join(tp, pl["pl_target_id"] == tp["lt_id"], "inner")
+    joined = join_links_to_targets(tables.pagelinks, tp)
     return joined.select(
         F.col("pl_from").alias("source_id"),
         F.col("page_id").alias("target_id"),
@@ -154,8 +200,7 @@ def page_edges(pagelinks: DataFrame, linktarget: DataFrame, page: DataFrame) ->
     self-links and cross-namespace links stay; ``pl_from_namespace`` is ignored.
     """
     tp = target_pages(linktarget, page)
-    pl = link_rows(pagelinks)
-    joined = pl.join(tp, pl["pl_target_id"] == tp["lt_id"], "inner")
+    joined = join_links_to_targets(pagelinks, tp)
     return joined.select(
         F.col("pl_from").alias("source_id"), F.col("page_id").alias("target_id")
     ).distinct()

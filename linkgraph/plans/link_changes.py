@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.functions.pairs import pair_key
-from linkgraph.operators.resolve import LINK_RELATIONS_SQL, resolved_target_pages
+from linkgraph.operators.resolve import LINK_RELATIONS_SQL, join_links_to_targets, resolved_target_pages
 from linkgraph.operators.updates import _APPLIED, apply_link_updates
 from linkgraph.sources.tables import LinkTables
 
@@ -36,7 +36,7 @@ def mutual_pairs_changes(tables: LinkTables, updates: DataFrame) -> DataFrame:
     )
     links = before.unionByName(after)
     rt = resolved_target_pages(tables.linktarget, tables.page, tables.redirect)
-    edges = links.join(rt, links["pl_target_id"] == rt["lt_id"], "inner").select(
+    edges = join_links_to_targets(links, rt, keep=("v",)).select(
         F.col("pl_from").alias("s"), F.col("final_id").alias("t"), "v"
     ).where(F.col("s").isNotNull() & (F.col("s") != F.col("t")))
     lo, hi = pair_key("s", "t")

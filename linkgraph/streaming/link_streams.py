@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkgraph.functions.pairs import pair_key
-from linkgraph.operators.resolve import resolved_target_pages
+from linkgraph.operators.resolve import join_links_to_targets, resolved_target_pages
 from linkgraph.operators.revisions import utc_date
 from linkgraph.operators.updates import first_copies, normalised_action, validate_link_updates
 from linkgraph.sources.tables import LINK_UPDATE_SCHEMA, LinkTables
@@ -104,9 +104,13 @@ def stream_link_state(
 
 # --- mutual pairs kept current ----------------------------------------------------
 
-def _pair_flags(links: DataFrame, targets: DataFrame) -> DataFrame:
+def _pair_flags(links: DataFrame, targets: DataFrame, split_hot: bool = False) -> DataFrame:
     """Per unordered pair: whether the smaller id links to the larger, and the reverse."""
-    e = links.join(targets, links["pl_target_id"] == targets["lt_id"]).select(
+    if split_hot:
+        joined = join_links_to_targets(links, targets)
+    else:
+        joined = links.join(targets, links["pl_target_id"] == targets["lt_id"])
+    e = joined.select(
         F.col("pl_from").alias("s"), F.col("final_id").alias("t")
     ).where(F.col("s") != F.col("t"))
     lo, hi = pair_key("s", "t")
@@ -118,7 +122,7 @@ def _pair_flags(links: DataFrame, targets: DataFrame) -> DataFrame:
 def init_pair_store(spark: SparkSession, store_path: str, targets: DataFrame, pairs_path: str,
                     buckets: int = 64) -> None:
     """Write the mutual pairs of the current link store, partitioned by a bucket of ``page_a``."""
-    flags = _pair_flags(present_links(spark, store_path), targets)
+    flags = _pair_flags(present_links(spark, store_path), targets, split_hot=True)
     pairs = flags.where(F.col("f") & F.col("b")).select(
         "page_a", "page_b", bucket_of(F.col("page_a"), buckets).alias("bucket")
     )

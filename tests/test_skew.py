@@ -52,19 +52,32 @@ def skew_settings(spark):
             spark.conf.set(k, v)
 
 
-def test_hot_target_is_split_and_result_exact(spark, skewed_root, skew_settings):
-    share = spark.read.parquet(os.path.join(skewed_root, "pagelinks.parquet")).groupBy("pl_target_id").count()
-    top = share.orderBy(F.desc("count")).first()["count"]
-    total = spark.read.parquet(os.path.join(skewed_root, "pagelinks.parquet")).count()
-    assert top >= total / 3
-    df = jobs.mutual_page_pairs(spark, skewed_root)
-    assert_matches_sql(df, skewed_root, MUTUAL_PAGE_PAIRS_SQL)
+def _final_plan(df):
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
         df.explain()
     plan = buf.getvalue()
     assert "isFinalPlan=true" in plan
-    assert "skew=true" in plan
+    return plan
+
+
+def test_hot_target_rows_are_joined_map_side(spark, skewed_root, skew_settings):
+    links = spark.read.parquet(os.path.join(skewed_root, "pagelinks.parquet"))
+    top = links.groupBy("pl_target_id").count().orderBy(F.desc("count")).first()["count"]
+    assert top >= links.count() / 3
+    df = jobs.mutual_page_pairs(spark, skewed_root)
+    assert_matches_sql(df, skewed_root, MUTUAL_PAGE_PAIRS_SQL)
+    assert "BroadcastHashJoin" in _final_plan(df)
+
+
+def test_without_the_split_adaptive_execution_splits_the_hot_partition(spark, skewed_root, skew_settings,
+                                                                      monkeypatch):
+    from linkgraph.operators import resolve
+
+    monkeypatch.setattr(resolve, "HOT_TARGET_SHARE", 0)
+    df = jobs.mutual_page_pairs(spark, skewed_root)
+    assert_matches_sql(df, skewed_root, MUTUAL_PAGE_PAIRS_SQL)
+    assert "skew=true" in _final_plan(df)
 
 
 @pytest.mark.parametrize("name,reference", [
