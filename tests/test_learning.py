@@ -87,3 +87,35 @@ def test_similar_outlink_pages_against_exact_jaccard(spark, sf01):
     assert sum(p in got for p in must) >= 0.95 * len(must)
     assert all(truth.get(p, 0.0) >= 0.5 for p in got)
     assert all(abs(got[p] - truth[p]) <= 0.1 for p in got)
+
+
+def _modularity(labels, edge_rows):
+    edges = {(min(a, b), max(a, b)) for a, b in edge_rows if a != b}
+    m = len(edges)
+    deg, inside, dsum = Counter(), Counter(), Counter()
+    for a, b in edges:
+        deg[a] += 1
+        deg[b] += 1
+        if labels[a] == labels[b]:
+            inside[labels[a]] += 1
+    for v, d in deg.items():
+        dsum[labels[v]] += d
+    return sum(inside[c] / m - (dsum[c] / (2 * m)) ** 2 for c in dsum)
+
+
+def test_modularity_communities_separate_two_cliques(spark):
+    got = {r[0]: r[1] for r in learning.modularity_communities(_two_cliques(spark)).collect()}
+    assert len({got[i] for i in range(1, 9)}) == 1
+    assert len({got[i] for i in range(11, 19)}) == 1
+    assert got[1] != got[11]
+
+
+def test_link_communities_beat_label_propagation_on_modularity(spark, sf01):
+    from linkgraph.operators.resolve import clean_resolved_edges
+
+    edges = clean_resolved_edges(read_link_tables(spark, sf01))
+    rows = [tuple(r) for r in edges.collect()]
+    louvain = {r[0]: r[1] for r in learned.link_communities(read_link_tables(spark, sf01)).collect()}
+    lpa = {r[0]: r[1] for r in learning.label_propagation(edges).collect()}
+    assert _modularity(louvain, rows) > 0.25
+    assert _modularity(louvain, rows) > _modularity(lpa, rows)
