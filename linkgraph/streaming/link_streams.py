@@ -55,20 +55,26 @@ def ingest_link_updates(
     """Store each message once, unchanged, in a table partitioned by UTC ``event_date``.
 
     Within a batch the first copy of each ``update_id`` is kept; copies seen in
-    earlier batches are removed with an anti-join against the stored rows of
+    earlier batches are removed with an anti-join against the stored ids of
     the same event dates (copies share their event time, so only those
-    partitions are read).  A replayed batch therefore appends nothing twice.
+    partitions are read) within the batch's id range (so Parquet row-group
+    statistics skip the rest).  A replayed batch therefore appends nothing
+    twice.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         firsts = first_copies(batch).withColumn("event_date", utc_date(F.col("event_time")))
         firsts = checkpointed(firsts)
-        dates = [r[0] for r in firsts.select("event_date").distinct().collect()]
-        if not dates:
+        span = firsts.agg(
+            F.collect_set("event_date").alias("dates"), F.min("update_id").alias("lo"), F.max("update_id").alias("hi")
+        ).collect()[0]
+        if not span["dates"]:
             return
         stored = _existing(spark, table_dir)
         if stored is not None:
-            seen = stored.where(F.col("event_date").isin(dates)).select("update_id")
+            seen = stored.where(
+                F.col("event_date").isin(span["dates"]) & F.col("update_id").between(span["lo"], span["hi"])
+            ).select("update_id")
             firsts = firsts.join(seen, "update_id", "left_anti")
         cols = [f.name for f in LINK_UPDATE_SCHEMA.fields] + ["event_date"]
         firsts.select(*cols).write.mode("append").partitionBy("event_date").parquet(table_dir)
