@@ -515,3 +515,8 @@ def _existing_table(spark: SparkSession, path: str) -> DataFrame | None:
 def cocited_page_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of pages that at least fifty pages link to together."""
     return graph_metrics.cocited_page_pairs(_tables(spark, root), 50)
+
+
+def redirect_chain_lengths(spark: SparkSession, root: str) -> DataFrame:
+    """Redirects counted by chain length and outcome, per namespace."""
+    return graph_metrics.redirect_chain_lengths(_tables(spark, root))

@@ -176,3 +176,16 @@ def test_cocited_pairs_of_one_heavy_group(spark):
     df = spark.createDataFrame(edges, "source_id long, target_id long")
     got = {(r[0], r[1]): r[2] for r in graph.cocited_pairs(df, min_count=50, heavy_out_degree=10).collect()}
     assert got == {(100, 101): 61}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_redirect_chain_lengths(spark, data_dir, folder):
+    from collections import Counter
+
+    root = os.path.join(data_dir, folder)
+    rpairs = _rows(root, f"WITH {LINK_RELATIONS_SQL} SELECT s, t FROM R")
+    closure = oracle.redirect_closure(rpairs)
+    ns = dict(_rows(root, "SELECT page_id, page_namespace FROM page"))
+    expected = Counter((ns.get(s), status, hops) for s, (_, hops, status) in closure.items())
+    got = {(r[0], r[1], r[2]): r[3] for r in jobs.redirect_chain_lengths(spark, root).collect()}
+    assert got == dict(expected)
