@@ -25,6 +25,10 @@ from linkgraph.session import checkpointed
 STORE_COLUMNS = [
     "pl_from", "pl_target_id", "pl_from_namespace", "present", "decided_time", "decided_update_id", "bucket",
 ]
+STORE_SCHEMA = (
+    "pl_from long, pl_target_id long, pl_from_namespace int, present boolean, "
+    "decided_time timestamp, decided_update_id long, bucket int"
+)
 
 
 def bucket_of(col: F.Column, buckets: int) -> F.Column:
@@ -45,7 +49,8 @@ def init_link_store(pagelinks: DataFrame, path: str, buckets: int = 64) -> None:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The store with its declared schema (an empty store has no files to infer one from)."""
+    return spark.read.schema(STORE_SCHEMA).parquet(path)
 
 
 def present_links(spark: SparkSession, path: str) -> DataFrame:

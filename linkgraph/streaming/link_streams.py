@@ -17,7 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 from linkgraph.functions.pairs import pair_key
 from linkgraph.operators.resolve import join_links_to_targets, resolved_target_pages
 from linkgraph.operators.revisions import utc_date
-from linkgraph.operators.updates import first_copies, normalised_action, validate_link_updates
+from linkgraph.operators.updates import (
+    first_copies,
+    link_decisions,
+    normalised_action,
+    usable_updates,
+    validate_link_updates,
+)
 from linkgraph.sources.tables import LINK_UPDATE_SCHEMA, LinkTables
 from linkgraph.session import checkpoint_dir, checkpointed
 from linkgraph.streaming.link_store import bucket_of, merge_link_updates, present_links
@@ -125,6 +131,14 @@ def _pair_flags(links: DataFrame, targets: DataFrame, split_hot: bool = False) -
     ).agg(F.max("fwd").alias("f"), F.max(~F.col("fwd")).alias("b"))
 
 
+PAIR_STORE_SCHEMA = "page_a long, page_b long, bucket int"
+
+
+def read_pair_store(spark: SparkSession, path: str) -> DataFrame:
+    """The mutual-pair table with its declared schema (it may hold no pairs)."""
+    return spark.read.schema(PAIR_STORE_SCHEMA).parquet(path)
+
+
 def init_pair_store(spark: SparkSession, store_path: str, targets: DataFrame, pairs_path: str,
                     buckets: int = 64) -> None:
     """Write the mutual pairs of the current link store, partitioned by a bucket of ``page_a``."""
@@ -143,11 +157,14 @@ def stream_mutual_pairs(
     """Keep the mutual-pair table at ``pairs_path`` equal to the mutual pairs of the link store.
 
     Each micro-batch is merged into the link store first.  Only pairs whose
-    two pages gained or lost a link are re-evaluated: their links are read
-    from the store buckets of those pages alone, resolved through the
+    two pages had a link decided by the batch are re-evaluated: their links
+    are read from the store buckets of those pages alone, resolved through the
     (static) link-target map, and compared with the stored pairs.  Pair
     additions and removals are written to ``events_path`` per batch id, and
-    the pair buckets that changed are rewritten in place.
+    the pair buckets that changed are rewritten in place.  Because the pairs
+    are re-derived from the store rather than from what the merge changed, a
+    batch replayed after a failure repairs whatever its first attempt left
+    unwritten, and finds nothing to do otherwise.
     """
     checkpoint_dir(spark)
     targets = checkpointed(resolved_target_pages(tables.linktarget, tables.page, tables.redirect).select(
@@ -155,8 +172,12 @@ def stream_mutual_pairs(
     ))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = merge_link_updates(spark, store_path, batch, buckets)
-        ends = changed.join(targets, changed["pl_target_id"] == targets["lt_id"]).select(
+        batch = checkpointed(batch)
+        # every link the batch decides, changed or not: a batch replayed after
+        # its merge succeeded still re-derives the pairs it may have left stale
+        touched = checkpointed(link_decisions(usable_updates(batch)).select("pl_from", "pl_target_id"))
+        merge_link_updates(spark, store_path, batch, buckets)
+        ends = touched.join(targets, touched["pl_target_id"] == targets["lt_id"]).select(
             F.col("pl_from").alias("s"), F.col("final_id").alias("t")
         ).where(F.col("s") != F.col("t"))
         lo, hi = pair_key("s", "t")
@@ -177,17 +198,18 @@ def stream_mutual_pairs(
             .select("page_a", "page_b")
         )
         pair_buckets = [r[0] for r in affected.select(bucket_of(F.col("page_a"), buckets)).distinct().collect()]
-        stored = spark.read.parquet(pairs_path).where(F.col("bucket").isin(pair_buckets))
+        stored = read_pair_store(spark, pairs_path).where(F.col("bucket").isin(pair_buckets))
         before = stored.join(affected, ["page_a", "page_b"], "left_semi").select("page_a", "page_b")
         added = now.join(before, ["page_a", "page_b"], "left_anti").withColumn("change", F.lit("added"))
         removed = before.join(now, ["page_a", "page_b"], "left_anti").withColumn("change", F.lit("removed"))
         events = checkpointed(added.unionByName(removed).withColumn("batch_id", F.lit(batch_id)))
-        (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(events_path))
         if events.isEmpty():
+            # nothing to apply; events a previous attempt of this batch recorded stay as they are
             return
+        (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(events_path))
         rewrite = [r[0] for r in events.select(bucket_of(F.col("page_a"), buckets)).distinct().collect()]
-        kept = spark.read.parquet(pairs_path).where(F.col("bucket").isin(rewrite)).join(
+        kept = read_pair_store(spark, pairs_path).where(F.col("bucket").isin(rewrite)).join(
             removed.select("page_a", "page_b"), ["page_a", "page_b"], "left_anti"
         ).select("page_a", "page_b")
         new_rows = checkpointed(kept.unionByName(added.select("page_a", "page_b")).withColumn(

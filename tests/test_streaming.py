@@ -111,3 +111,31 @@ def test_in_place_merge_job_matches_batch_and_is_idempotent(spark, odd):
     before = _files(store)
     jobs.run_apply_link_updates(spark, odd, store, buckets=8)
     assert _files(store) == before
+
+
+def test_replayed_batch_repairs_a_stale_pair_table(spark):
+    from linkgraph.operators.resolve import resolved_target_pages
+    from linkgraph.sources.tables import LinkTables
+
+    page = spark.createDataFrame([(1, 0, "A"), (2, 0, "B")], "page_id long, page_namespace int, page_title string")
+    tables = LinkTables(
+        page=page,
+        redirect=spark.createDataFrame([], "rd_from long, rd_namespace int, rd_title string"),
+        linktarget=spark.createDataFrame([(11, 0, "A"), (12, 0, "B")], "lt_id long, lt_namespace int, lt_title string"),
+        pagelinks=spark.createDataFrame([(1, 0, 12)], "pl_from long, pl_from_namespace int, pl_target_id long"),
+    )
+    landing = scratch_path(spark, "landing")
+    spark.createDataFrame([msg(1, 5, 2, 11, "insert")], LINK_UPDATE_SCHEMA).coalesce(1).write.parquet(
+        f"{landing}/s=0")
+    store, pairs = scratch_path(spark, "store"), scratch_path(spark, "pairs")
+    link_store.init_link_store(tables.pagelinks, store, buckets=4)
+    targets = resolved_target_pages(tables.linktarget, tables.page, tables.redirect)
+    link_streams.init_pair_store(spark, store, targets, pairs, buckets=4)
+    # a first attempt merged the links but stopped before updating the pairs
+    link_store.merge_link_updates(spark, store, spark.read.parquet(landing).drop("s"), buckets=4)
+    assert link_streams.read_pair_store(spark, pairs).count() == 0
+    link_streams.stream_mutual_pairs(
+        spark, tables, landing, store, pairs, scratch_path(spark, "events"), scratch_path(spark, "ckpt"), buckets=4
+    ).awaitTermination()
+    assert {tuple(r) for r in link_streams.read_pair_store(spark, pairs).select("page_a", "page_b").collect()} == {
+        (1, 2)}
