@@ -112,3 +112,27 @@ def test_mutual_pairs_unchanged_by_reversal_and_repeats(tables, spark):
     edges = resolve.page_edges(tables.pagelinks, tables.linktarget, tables.page)
     reversed_ = edges.selectExpr("target_id AS source_id", "source_id AS target_id")
     assert bag(pair_ops.mutual_pairs(reversed_.unionByName(reversed_))) == bag(pair_ops.mutual_pairs(edges))
+
+
+def test_titles_match_byte_for_byte(spark):
+    composed, decomposed = "Caf\u00e9", "Cafe\u0301"
+    page = spark.createDataFrame([(1, 0, "Case"), (2, 0, composed)], "page_id long, page_namespace int, page_title string")
+    lt = spark.createDataFrame(
+        [(10, 0, "Case"), (11, 0, "case"), (12, 0, "Case "), (13, 0, decomposed), (14, 0, composed)],
+        "lt_id long, lt_namespace int, lt_title string",
+    )
+    got = bag(resolve.link_target_pages(lt, page))
+    assert got == Counter([(1, 10, 0), (2, 14, 0)])
+
+
+def test_pair_operators_on_string_ids(spark):
+    edges = spark.createDataFrame(
+        [("a", "b"), ("b", "a"), ("b", "c"), ("c", "c"), (None, "a")], "source_id string, target_id string"
+    )
+    assert bag(pair_ops.mutual_pairs(edges)) == Counter([("a", "b")])
+    assert bag(pair_ops.undirected_pairs(edges)) == Counter([("a", "b"), ("b", "c"), ("c", "c"), ("a", None)])
+    rev = {(r[0], r[1]): (r[2], r[3]) for r in pair_ops.reverse_edge_match(edges).collect()}
+    assert rev[("a", "b")] == ("b", "a") and rev[("c", "c")] == ("c", "c") and rev[("b", "c")] == (None, None)
+    assert rev[(None, "a")] == (None, None)
+    rows = bag(pair_ops.canonical_pair_rows(edges.toDF("page_a", "page_b")))
+    assert rows[("a", None)] == 1 and rows[("a", "b")] == 2
