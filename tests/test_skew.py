@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkgraph import jobs
 from linkgraph.operators import link_reports, quality, updates
+from linkgraph.plans import link_changes
 from linkgraph.plans.page_pairs import MUTUAL_PAGE_PAIRS_SQL, PAGE_PAIRS_AS_WRITTEN_SQL
 from support import assert_matches_sql
 
@@ -61,7 +62,10 @@ def _final_plan(df):
     return plan
 
 
-def test_hot_target_rows_are_joined_map_side(spark, skewed_root, skew_settings):
+def test_hot_target_rows_are_joined_map_side(spark, skewed_root, skew_settings, monkeypatch):
+    from linkgraph.operators import resolve
+
+    monkeypatch.setattr(resolve, "MIN_ROWS_FOR_SPLIT", 0)
     links = spark.read.parquet(os.path.join(skewed_root, "pagelinks.parquet"))
     top = links.groupBy("pl_target_id").count().orderBy(F.desc("count")).first()["count"]
     assert top >= links.count() / 3
@@ -86,6 +90,11 @@ def test_without_the_split_adaptive_execution_splits_the_hot_partition(spark, sk
     ("dangling_link_rows", quality.DANGLING_LINK_ROWS_SQL),
     ("page_pairs_as_written", PAGE_PAIRS_AS_WRITTEN_SQL),
     ("apply_link_updates", updates.APPLY_LINK_UPDATES_SQL),
+    ("mutual_pairs_changes", link_changes.MUTUAL_PAIRS_CHANGES_SQL),
 ])
-def test_queries_exact_under_skew(spark, skewed_root, skew_settings, name, reference):
+@pytest.mark.parametrize("split", [True, False])
+def test_queries_exact_under_skew(spark, skewed_root, skew_settings, monkeypatch, name, reference, split):
+    from linkgraph.operators import resolve
+
+    monkeypatch.setattr(resolve, "MIN_ROWS_FOR_SPLIT", 0 if split else 10**18)
     assert_matches_sql(getattr(jobs, name)(spark, skewed_root), skewed_root, reference)
