@@ -520,3 +520,8 @@ def cocited_page_pairs(spark: SparkSession, root: str) -> DataFrame:
 def redirect_chain_lengths(spark: SparkSession, root: str) -> DataFrame:
     """Redirects counted by chain length and outcome, per namespace."""
     return graph_metrics.redirect_chain_lengths(_tables(spark, root))
+
+
+def link_target_title_history(spark: SparkSession, root: str) -> DataFrame:
+    """First and last link change per linked title, and how many."""
+    return updates.link_target_title_history(_read(spark, root, "link_updates"))

@@ -190,6 +190,25 @@ def undone_link_insertions(updates: DataFrame, within_seconds: int = 600) -> Dat
     )
 
 
+def link_target_title_history(updates: DataFrame) -> DataFrame:
+    """Per linked (namespace, title) in the link changes: first and last change, and how many.
+
+    Counts first copies of messages with a valid action and a title;
+    ``n_without_target_id`` counts those whose target had no id yet, a sign of
+    a newly linked (red) title.  One partial aggregate per title.
+    """
+    msgs = first_copies(updates).withColumn("action", normalised_action(F.col("action"))).where(
+        F.col("action").isNotNull() & F.col("lt_title").isNotNull()
+    )
+    return msgs.groupBy(F.col("lt_namespace").alias("namespace"), F.col("lt_title").alias("title")).agg(
+        F.min("event_time").alias("first_seen"),
+        F.max("event_time").alias("last_seen"),
+        F.count(F.lit(1)).alias("n_messages"),
+        F.countDistinct("pl_from").alias("n_pages"),
+        F.count(F.when(F.col("pl_target_id").isNull(), F.lit(1))).alias("n_without_target_id"),
+    )
+
+
 # Reference SQL (DuckDB; the session time zone is UTC).
 _USABLE = """
 WITH firsts AS (
@@ -262,3 +281,14 @@ FROM usable i JOIN usable d
 WHERE i.action = 'insert' AND d.action = 'delete'
   AND epoch_us(d.event_time) > epoch_us(i.event_time)
   AND epoch_us(d.event_time) - epoch_us(i.event_time) <= 600000000"""
+
+LINK_TARGET_TITLE_HISTORY_SQL = """
+WITH firsts AS (
+  SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY update_id ORDER BY ingest_time) AS rn
+                 FROM link_updates) WHERE rn = 1)
+SELECT lt_namespace AS namespace, lt_title AS title, MIN(event_time) AS first_seen,
+  MAX(event_time) AS last_seen, COUNT(*) AS n_messages, COUNT(DISTINCT pl_from) AS n_pages,
+  COUNT(*) FILTER (WHERE pl_target_id IS NULL) AS n_without_target_id
+FROM firsts
+WHERE lower(trim(action)) IN ('insert', 'delete') AND lt_title IS NOT NULL
+GROUP BY 1, 2"""

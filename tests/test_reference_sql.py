@@ -69,6 +69,7 @@ CASES = {
     "busiest_pages_per_hour": updates.BUSIEST_PAGES_PER_HOUR_SQL,
     "link_churn_per_page": updates.LINK_CHURN_PER_PAGE_SQL,
     "undone_link_insertions": updates.UNDONE_LINK_INSERTIONS_SQL,
+    "link_target_title_history": updates.LINK_TARGET_TITLE_HISTORY_SQL,
     "mutual_pairs_changes": link_changes.MUTUAL_PAIRS_CHANGES_SQL,
     "wikitext_links": text.WIKITEXT_LINKS_SQL,
     "wikitext_links_missing_from_pagelinks": text.WIKITEXT_LINKS_MISSING_FROM_PAGELINKS_SQL,
