@@ -8,9 +8,9 @@ pruned by Catalyst before the scan, so they cost nothing.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,20 +60,19 @@ class LinkTableError(ValueError):
     """A required link table or column is missing or has the wrong type."""
 
 
-def table_path(root: str, name: str) -> str | None:
-    """Path of table ``name`` under ``root``: ``root/name`` or ``root/name.parquet``.
+def find_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The table at ``root/name`` or ``root/name.parquet``, or None when neither exists.
 
-    Local paths are checked for existence; for remote URIs the bare folder name
-    is returned and the reader reports a missing table.
+    Spark's own reader looks for the path, so any file system that the session
+    can read will do (local, HDFS, object storage).
     """
     base = root.rstrip("/")
-    candidates = [f"{base}/{name}", f"{base}/{name}.parquet"]
-    if "://" in base and not base.startswith("file://"):
-        return candidates[0]
-    for cand in candidates:
-        local = cand[len("file://"):] if cand.startswith("file://") else cand
-        if os.path.exists(local):
-            return cand
+    for path in (f"{base}/{name}", f"{base}/{name}.parquet"):
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
     return None
 
 
@@ -92,10 +91,9 @@ def check_columns(name: str, df: DataFrame, required: T.StructType) -> None:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table under ``root``, checking required columns when it has any."""
-    path = table_path(root, name)
-    if path is None:
+    df = find_table(spark, root, name)
+    if df is None:
         raise LinkTableError(f"table {name!r} not found under {root!r}")
-    df = spark.read.parquet(path)
     if name in REQUIRED_COLUMNS:
         check_columns(name, df, REQUIRED_COLUMNS[name])
     return df
@@ -123,10 +121,7 @@ class LinkTables:
 def read_link_tables(spark: SparkSession, root: str) -> LinkTables:
     """Read ``page``, ``redirect``, ``linktarget``, ``pagelinks`` and, when present, ``articles``."""
     frames = {n: read_table(spark, root, n) for n in LINK_TABLES}
-    articles = None
-    if table_path(root, "articles") is not None:
-        articles = read_table(spark, root, "articles")
-    return LinkTables(articles=articles, **frames)
+    return LinkTables(articles=find_table(spark, root, "articles"), **frames)
 
 
 def scan_link_tables(spark: SparkSession, root: str) -> DataFrame:

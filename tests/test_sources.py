@@ -43,6 +43,14 @@ def test_scan_tolerates_absent_articles(spark, tmp_out):
     assert {r[0] for r in scan_link_tables(spark, tmp_out).collect()} == {"page", "redirect", "linktarget", "pagelinks"}
 
 
+def test_roots_with_a_scheme_are_read_by_spark(spark, tmp_out):
+    _write_tables(spark, tmp_out, articles=False)
+    for root in (f"file:{tmp_out}", f"file://{tmp_out}/"):
+        assert {r[0] for r in scan_link_tables(spark, root).collect()} == {"page", "redirect", "linktarget", "pagelinks"}
+    with pytest.raises(LinkTableError, match="page"):
+        scan_link_tables(spark, f"file:{tmp_out}/absent")
+
+
 def test_missing_column_is_a_named_error(spark, tmp_out):
     _write_tables(spark, tmp_out, drop=("redirect", "rd_title"))
     with pytest.raises(LinkTableError, match="rd_title"):
