@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from linkgraph.llm import simhash
+from linkgraph.llm import bpe, simhash
 from linkgraph.sources.tables import read_table
 
 
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by SimHash fingerprints of four-word shingles, at most four bits apart."""
     return simhash.simhash_groups(read_table(spark, root, "documents"), shingle_words=4, max_bits=4)
+
+
+def byte_pair_encoding(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded by byte-level BPE and decoded again, as counts and digests."""
+    ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return bpe.encoding_digest(bpe.encode_texts(docs, ranks))
