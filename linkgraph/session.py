@@ -82,3 +82,13 @@ def checkpointed(df):
     """Reliable checkpoint of ``df`` into the shared checkpoint folder (lineage cut, partitioning kept)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str = "stage"):
+    """``df`` written as Parquet to a new folder under the checkpoint folder, and read from there.
+
+    The copy has a lineage and a size estimate of its own.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
