@@ -31,7 +31,7 @@ def rolling_hash(data: np.ndarray, width: int) -> np.ndarray:
     n = len(data) - width + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    part, size, power = data.astype(np.uint64) + np.uint64(1), 1, _BASE
+    part, size, power = data.astype(np.uint64) + np.uint64(1), 1, np.array([_BASE])
     out, done = None, 0
     while True:
         if width & size:
