@@ -5,11 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkgraph.llm import bpe, simhash
+from linkgraph.llm import bpe, lines, mixing, simhash, toxicity
 from linkgraph.sources.tables import read_table
 
 
+def line_deduplication(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the lines that repeat an earlier line, and how many lines each has lost."""
+    return lines.without_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by SimHash fingerprints of four-word shingles, at most four bits apart."""
     return simhash.simhash_groups(read_table(spark, root, "documents"), shingle_words=4, max_bits=4)
@@ -20,3 +26,16 @@ def byte_pair_encoding(spark: SparkSession, root: str, tokenizer_dir: str | None
     ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return bpe.encoding_digest(bpe.encode_texts(docs, ranks))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled documents that aren't held out."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.train_on_labels(docs, read_table(spark, root, "labels"))
+    scores = toxicity.toxicity_scores(docs, model)
+    return scores.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_mixing(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix takes that brings the sources to their target weights."""
+    return mixing.mixing_report(read_table(spark, root, "documents"), weights=(5, 2, 1), share=1.5, most=2.0)

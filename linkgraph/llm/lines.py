@@ -132,12 +132,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines taken out of ``text``; all rows and columns stay.
+    """``docs`` with repeated lines taken out of ``text``, and ``n_removed``, how many those were.
 
-    A text that loses all its lines is empty, and a null text stays null.  Documents with equal ids are
-    taken for one: what goes from one of them goes from all.
+    All rows and columns stay; a column named ``n_removed`` is replaced.  A text that loses all its lines
+    is empty, and a null text stays null.  Documents with equal ids are taken for one: what goes from
+    one of them goes from all.
     """
     gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("place").alias("_gone"))
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return docs.join(gone, "doc_id", "left").withColumn("text", text).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rest = [c for c in docs.columns if c != "n_removed"]
+    marked = docs.select(*[F.col(f"`{c}`") for c in rest]).join(gone, "doc_id", "left").withColumn("text", text)
+    removed = F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long").alias("n_removed")
+    return marked.select(*[F.col(f"`{c}`") for c in rest], removed)

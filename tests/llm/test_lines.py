@@ -39,11 +39,11 @@ def test_repeats_equal_a_comparison_of_all_lines(spark):
     want = _slow(rows)
     assert {tuple(r) for r in repeated_lines(docs).collect()} == want and len(want) > 50
     got = without_repeated_lines(docs)
-    assert got.columns == docs.columns
+    assert got.columns == [*docs.columns, "n_removed"]
     for r in got.collect():
         text = dict((d, t) for _, d, t in rows)[r.doc_id]
         kept = None if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if (r.doc_id, i) not in want)
-        assert r.text == kept
+        assert r.text == kept and r.n_removed == sum(d == r.doc_id for d, _ in want)
 
 
 def test_empty_table_and_a_very_long_line(spark):
