@@ -73,9 +73,12 @@ def _needed(a: str, b: str) -> Column:
 
 
 def _can_match(a: str, b: str) -> Column:
-    """Whether lengths and places of the shared shingle leave room for a similarity of 0.8."""
+    """Whether a similarity of 0.8 is possible if this is the first shingle, in their order, that both lines have.
+
+    Then all others that they share come after it in both.
+    """
     n, m, i, j = (F.col(f"{x}.{y}") for x, y in ((a, "n"), (b, "n"), (a, "i"), (b, "i")))
-    return (n * 5 >= m * 4) & (m * 5 >= n * 4) & (F.least(n - i, m - j) + F.least(i, j) >= _needed(f"{a}.n", f"{b}.n"))
+    return (n * 5 >= m * 4) & (m * 5 >= n * 4) & (F.least(n - i, m - j) >= _needed(f"{a}.n", f"{b}.n"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
