@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm import bpe, lines, mixing, simhash, toxicity
+from linkgraph.llm import bpe, lines, mixing, passages, simhash, token_counts, toxicity
 from linkgraph.sources.tables import read_table
 
 
@@ -39,3 +39,15 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def source_mixing(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix takes that brings the sources to their target weights."""
     return mixing.mixing_report(read_table(spark, root, "documents"), weights=(5, 2, 1), share=1.5, most=2.0)
+
+
+def word_piece_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Words and greedy word pieces of each document."""
+    ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return token_counts.token_counts(read_table(spark, root, "documents").select("doc_id", "text"), list(ranks))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the 50-byte strings that earlier documents have, as counts and a digest of what is left."""
+    kept = passages.without_repeated_passages(read_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
