@@ -242,7 +242,7 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     result.  An empty table gives no rows; columns other than ``doc_id`` and ``text`` are ignored.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks, buckets = 4 * partitions, 2 * partitions
+    blocks, buckets = 2 * partitions, partitions
     texts = docs.select(
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")
     )
