@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm import bpe, lines, mixing, passages, simhash, token_counts, toxicity
+from linkgraph.llm import bpe, embeddings, html_text, imatch, lines, mixing, passages, simhash, token_counts, toxicity
 from linkgraph.sources.tables import read_table
 
 
@@ -51,3 +51,19 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the 50-byte strings that earlier documents have, as counts and a digest of what is left."""
     kept = passages.without_repeated_passages(read_table(spark, root, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings of one label that have a cosine of 0.98 or more with others, and the groups that they form."""
+    return embeddings.near_duplicate_embeddings(read_table(spark, root, "embeddings"), threshold=0.98)
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """I-Match fingerprints of all documents and of an edited form of each."""
+    return imatch.fingerprint_report(read_table(spark, root, "documents"))
+
+
+def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page, and its length in code points."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return html_text.main_texts(pages).withColumn("n_chars", F.length("text").cast("long"))
