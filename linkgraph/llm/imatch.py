@@ -18,7 +18,7 @@ BAND = (0.001, 0.1)
 #: The lexicon has one term for each slot at most; a power of two.
 SLOTS = 1 << 16
 #: Parts of a fingerprint; part i has a term with a chance of one in ``2 ** (i % SIZES)``.
-PARTS, SIZES = 40, 8
+PARTS, SIZES = 18, 6
 _SPACES = "\t\n\x0b\x0c\r"
 
 
@@ -80,7 +80,7 @@ def as_text(fingerprint: str) -> Column:
 
 
 def with_next_document(docs: DataFrame) -> DataFrame:
-    """Add ``next_text``, the text of the document with the next smaller id; after the smallest comes the largest.
+    """Add ``next``, all columns of the document with the next smaller id; after the smallest comes the largest.
 
     Documents are dealt to ranges of ids.  The first of each range is also sent to the range before, so
     that every range can be looked through by itself.
@@ -99,7 +99,7 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     places = F.filter(F.array(F.struct(F.lit(0).alias("guest"), F.col("_range").alias("range")), F.struct(F.lit(1).alias("guest"), guest_of.alias("range"))), lambda p: p["range"].isNotNull())
     placed = dealt.select(*docs.columns, F.explode(places).alias("_at"))
     in_order = Window.partitionBy("_at.range").orderBy("_at.guest", F.col("doc_id").desc(), "text")
-    return placed.withColumn("next_text", F.lead("text").over(in_order)).where("_at.guest = 0").drop("_at")
+    return placed.withColumn("next", F.lead(F.struct(*docs.columns)).over(in_order)).where("_at.guest = 0").drop("_at")
 
 
 def fingerprint_report(docs: DataFrame) -> DataFrame:
@@ -113,11 +113,11 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
     words = lexicon(texts)
     n = F.length("text")
     third = F.floor(n / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("next_text", F.lit(1), third))
-    rows = with_next_document(texts).select("doc_id", n.cast("long").alias("n_chars"), "text", "next_text", _once(edited).alias("edited"))
-    rows = rows.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
-    for text, name in (("text", "own"), ("edited", "changed"), ("next_text", "next")):
-        rows = with_fingerprint(rows, words, text, name).drop(text)
+    edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("next.text", F.lit(1), third))
+    rows = with_next_document(with_fingerprint(texts, words, "text", "own")).select(
+        "doc_id", n.cast("long").alias("n_chars"), "own", F.col("next.own").alias("next"), _once(edited).alias("edited")
+    )
+    rows = with_fingerprint(rows, words, "edited", "changed").withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
     return rows.select(
         "doc_id", "n_chars", "edited_sha256", as_text("own").alias("fingerprint"), as_text("changed").alias("edited_fingerprint"),
         likeness("own", "changed").alias("near_edited"), likeness("own", "next").alias("near_next"),
