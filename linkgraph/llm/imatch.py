@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 BAND = (0.001, 0.1)
 #: The lexicon has one term for each slot at most; a power of two.
 SLOTS = 1 << 16
-#: Parts of a fingerprint; part i has a term with a chance of one in ``2 ** (i % SIZES)``.
-PARTS, SIZES = 18, 6
+#: Parts of a fingerprint.  The first has the whole lexicon, the others a term in 4, 16, 64 and 256 by turns.
+PARTS = 29
 _SPACES = "\t\n\x0b\x0c\r"
 
 
@@ -49,7 +49,9 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> Column:
 
 
 def _sub_lexicon(terms: str, i: int) -> Column:
-    return F.filter(terms, lambda t: F.xxhash64(t, F.lit(i)).bitwiseAND((1 << i % SIZES) - 1) == 0)
+    if i == 0:
+        return F.col(terms)
+    return F.filter(terms, lambda t: F.xxhash64(t, F.lit(i)).bitwiseAND(4 ** ((i - 1) % 4 + 1) - 1) == 0)
 
 
 def with_fingerprint(texts: DataFrame, words: Column, text: str, name: str) -> DataFrame:
@@ -79,17 +81,18 @@ def as_text(fingerprint: str) -> Column:
     return F.array_join(F.transform(fingerprint, lambda p: F.coalesce(F.lpad(F.lower(F.hex(p)), 4, "0"), F.lit("----"))), "")
 
 
-def with_next_document(docs: DataFrame) -> DataFrame:
+def with_next_document(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Add ``next``, all columns of the document with the next smaller id; after the smallest comes the largest.
 
     Documents are dealt to ranges of ids.  The first of each range is also sent to the range before, so
-    that every range can be looked through by itself.
+    that every range can be looked through by itself.  ``ids`` has the ``doc_id`` of all ``docs``.
     """
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cuts = docs.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 10_000)).first()[0]
+    cuts = ids.agg(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 10_000)).first()[0]
     edges = F.split(F.lit(",".join(str(c) for c in sorted(set(cuts or [0])))), ",").cast("array<bigint>")
-    dealt = docs.withColumn("_range", F.size(F.filter(edges, lambda e: e >= F.col("doc_id"))))
-    tops = dealt.groupBy("_range").agg(F.max("doc_id").alias("top")).orderBy("_range").collect()  # a row for each range
+    place = F.size(F.filter(edges, lambda e: e >= F.col("doc_id")))
+    dealt = docs.withColumn("_range", place)
+    tops = ids.withColumn("_range", place).groupBy("_range").agg(F.max("doc_id").alias("top")).orderBy("_range").collect()  # a row for each range
     before = {row["top"]: tops[i - 1]["_range"] for i, row in enumerate(tops)}
     guest_of = F.lit(None).cast("int")
     if before:
@@ -114,7 +117,7 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
     n = F.length("text")
     third = F.floor(n / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - third), F.substring("next.text", F.lit(1), third))
-    rows = with_next_document(with_fingerprint(texts, words, "text", "own")).select(
+    rows = with_next_document(with_fingerprint(texts, words, "text", "own"), texts.select("doc_id")).select(
         "doc_id", n.cast("long").alias("n_chars"), "own", F.col("next.own").alias("next"), _once(edited).alias("edited")
     )
     rows = with_fingerprint(rows, words, "edited", "changed").withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256))
