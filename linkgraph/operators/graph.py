@@ -209,6 +209,8 @@ def strongly_connected(edges: DataFrame, src: str = "source_id", dst: str = "tar
         verts = _cut(verts.join(comp, "id", "left_anti"))
         e = _cut(e.join(comp.select(F.col("id").alias("s")), "s", "left_anti")
                  .join(comp.select(F.col("id").alias("t")), "t", "left_anti"))
+    if found is None:
+        found = verts.select("id", F.col("id").alias("scc_id"))
     return found.select(F.col("id").alias("page_id"), "scc_id")
 
 

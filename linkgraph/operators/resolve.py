@@ -114,71 +114,15 @@ def link_rows(pagelinks: DataFrame) -> DataFrame:
     return pagelinks.select("pl_from", "pl_target_id")
 
 
-#: Link targets holding at least this share of all link rows are joined map-side.
-HOT_TARGET_SHARE = 0.01
-#: Largest number of matched rows of hot targets that is broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-#: Link tables smaller than this are joined without the split: their hot rows are
-#: cheap to shuffle, and adaptive skew handling splits the hot partition.
-MIN_ROWS_FOR_SPLIT = 50_000_000
+def join_links_to_targets(pagelinks: DataFrame, targets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``pagelinks`` rows joined with ``targets`` (keyed by ``lt_id``).
 
-
-def hot_link_targets(pagelinks: DataFrame, min_share: float = HOT_TARGET_SHARE) -> list[int]:
-    """Target ids holding at least ``min_share`` of all link rows (at most 1 / ``min_share`` ids).
-
-    Empty for tables under :data:`MIN_ROWS_FOR_SPLIT` rows, where the split is
-    not worth its extra passes.
-    """
-    from linkgraph.operators.approx import heavy_hitters
-
-    if pagelinks.count() < MIN_ROWS_FOR_SPLIT:
-        return []
-    rows = heavy_hitters(link_rows(pagelinks), "pl_target_id", min_share).select("pl_target_id").collect()
-    return [r[0] for r in rows]
-
-
-def join_links_to_targets(pagelinks: DataFrame, targets: DataFrame,
-                          hot_share: float | None = None, keep: tuple[str, ...] = (),
-                          hot: list[int] | None = None) -> DataFrame:
-    """``pagelinks`` rows joined with ``targets`` (keyed by ``lt_id``), hot targets split off.
-
-    One link target can hold a large share of all link rows.  Those rows are
-    not shuffled at all: the few hot target ids are found first (a bounded
-    list), their matches in ``targets`` are broadcast - after checking they
-    are at most :data:`MAX_BROADCAST_ROWS` rows, else the split is skipped -
-    and the hot link rows are joined map-side.  Only the remaining rows go
-    through the shuffled join, where adaptive skew handling still splits any
-    partition that is left unbalanced.  ``hot_share`` defaults to
-    :data:`HOT_TARGET_SHARE`; 0 disables the split.  Columns named in
-    ``keep`` are carried along with the two link columns.  ``hot`` passes
-    target ids already known to be hot (for example found on the raw link
-    table when ``pagelinks`` is derived from it), skipping the detection.
+    One link target can hold a large share of all link rows; adaptive execution
+    splits its partition.  Columns named in ``keep`` are carried along with the
+    two link columns.
     """
     pl = pagelinks.select("pl_from", "pl_target_id", *keep)
-    share = HOT_TARGET_SHARE if hot_share is None else hot_share
-    if hot is None:
-        hot = hot_link_targets(pagelinks, share) if share else []
-    if not hot:
-        return pl.join(targets, pl["pl_target_id"] == targets["lt_id"], "inner")
-    is_hot_link = F.col("pl_target_id").isin(hot)
-    return join_split_links(pl.where(is_hot_link), pl.where(~is_hot_link), targets, hot)
-
-
-def join_split_links(hot_links: DataFrame, cold_links: DataFrame, targets: DataFrame, hot: list[int]) -> DataFrame:
-    """Join link rows already split by hot target id: hot rows map-side, the rest shuffled.
-
-    The hot targets' matches are broadcast only if they are at most
-    :data:`MAX_BROADCAST_ROWS` rows; otherwise both parts use the shuffled join.
-    """
-    is_hot_target = F.col("lt_id").isin(hot)
-    hot_targets = targets.where(is_hot_target)
-    cold_targets = targets.where(~is_hot_target)
-    if hot_targets.count() <= MAX_BROADCAST_ROWS:
-        hot_part = hot_links.join(F.broadcast(hot_targets), F.col("pl_target_id") == F.col("lt_id"), "inner")
-    else:
-        hot_part = hot_links.join(hot_targets, hot_links["pl_target_id"] == hot_targets["lt_id"], "inner")
-    cold_part = cold_links.join(cold_targets, cold_links["pl_target_id"] == cold_targets["lt_id"], "inner")
-    return hot_part.unionByName(cold_part)
+    return pl.join(targets, pl["pl_target_id"] == targets["lt_id"], "inner")
 
 
 def raw_edges(tables: LinkTables) -> DataFrame:

@@ -20,7 +20,7 @@ LINK_KEY = ["pl_from", "pl_target_id"]
 
 def normalised_action(action: F.Column) -> F.Column:
     """``insert``/``delete`` after trimming and lower-casing, else NULL."""
-    a = F.lower(F.trim(action))
+    a = F.lower(F.regexp_replace(action, r"^\s+|\s+$", ""))
     return F.when(a.isin("insert", "delete"), a)
 
 
@@ -216,9 +216,9 @@ WITH firsts AS (
                  FROM link_updates) WHERE rn = 1),
 usable AS (
   SELECT update_id, event_time, ingest_time, pl_from, pl_from_namespace, pl_target_id,
-         lower(trim(action)) AS action
+         lower(regexp_replace(action, '^[[:space:]]+|[[:space:]]+$', '', 'g')) AS action
   FROM firsts
-  WHERE lower(trim(action)) IN ('insert', 'delete') AND pl_target_id IS NOT NULL AND pl_from IS NOT NULL)
+  WHERE lower(regexp_replace(action, '^[[:space:]]+|[[:space:]]+$', '', 'g')) IN ('insert', 'delete') AND pl_target_id IS NOT NULL AND pl_from IS NOT NULL)
 """
 
 _APPLIED = _USABLE + """,
@@ -245,7 +245,7 @@ WITH ranked AS (
 r AS (
   SELECT 'duplicate' AS reason FROM ranked WHERE rn > 1
   UNION ALL SELECT 'bad_action' FROM ranked
-    WHERE rn = 1 AND (action IS NULL OR lower(trim(action)) NOT IN ('insert', 'delete'))
+    WHERE rn = 1 AND (action IS NULL OR lower(regexp_replace(action, '^[[:space:]]+|[[:space:]]+$', '', 'g')) NOT IN ('insert', 'delete'))
   UNION ALL SELECT 'no_target_id' FROM ranked WHERE rn = 1 AND pl_target_id IS NULL)
 SELECT reason, COUNT(*) AS n_messages FROM r GROUP BY reason"""
 
@@ -290,5 +290,5 @@ SELECT lt_namespace AS namespace, lt_title AS title, MIN(event_time) AS first_se
   MAX(event_time) AS last_seen, COUNT(*) AS n_messages, COUNT(DISTINCT pl_from) AS n_pages,
   COUNT(*) FILTER (WHERE pl_target_id IS NULL) AS n_without_target_id
 FROM firsts
-WHERE lower(trim(action)) IN ('insert', 'delete') AND lt_title IS NOT NULL
+WHERE lower(regexp_replace(action, '^[[:space:]]+|[[:space:]]+$', '', 'g')) IN ('insert', 'delete') AND lt_title IS NOT NULL
 GROUP BY 1, 2"""

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from linkgraph.functions.pairs import pair_key
 from linkgraph.operators.resolve import (
     LINK_RELATIONS_SQL,
-    hot_link_targets,
     join_links_to_targets,
-    join_split_links,
     resolved_target_pages,
 )
 from linkgraph.operators.updates import _APPLIED, apply_link_updates
@@ -37,24 +35,9 @@ def mutual_pairs_changes(tables: LinkTables, updates: DataFrame) -> DataFrame:
     joined once, not once per version.
     """
     rt = resolved_target_pages(tables.linktarget, tables.page, tables.redirect)
-    hot = hot_link_targets(tables.pagelinks)
-    is_hot = F.col("pl_target_id").isin(hot)
-
-    def versions(pagelinks: DataFrame, changes: DataFrame) -> DataFrame:
-        before = pagelinks.select("pl_from", "pl_target_id", F.lit(0).alias("v"))
-        after = apply_link_updates(pagelinks, changes).select("pl_from", "pl_target_id", F.lit(1).alias("v"))
-        return before.unionByName(after)
-
-    # links are decided per (source, target), so merging the hot and the other
-    # targets separately gives the same link set, and each row is merged once
-    if hot:
-        joined = join_split_links(
-            versions(tables.pagelinks.where(is_hot), updates.where(is_hot)),
-            versions(tables.pagelinks.where(~is_hot), updates.where(~is_hot)),
-            rt, hot,
-        )
-    else:
-        joined = join_links_to_targets(versions(tables.pagelinks, updates), rt, keep=("v",), hot=[])
+    before = tables.pagelinks.select("pl_from", "pl_target_id", F.lit(0).alias("v"))
+    after = apply_link_updates(tables.pagelinks, updates).select("pl_from", "pl_target_id", F.lit(1).alias("v"))
+    joined = join_links_to_targets(before.unionByName(after), rt, keep=("v",))
     edges = joined.select(
         F.col("pl_from").alias("s"), F.col("final_id").alias("t"), "v"
     ).where(F.col("s").isNotNull() & (F.col("s") != F.col("t")))

@@ -233,14 +233,15 @@ def windowed_link_change_counts(
     The watermark trails the latest event time seen by ``delay``; a window
     is final, and appended to ``out_dir``, once the watermark passes its end.
     Redelivered copies are dropped by (``update_id``, ``event_time``), whose
-    state the watermark also expires.
+    state the watermark also expires; the watermark trails by another hour, the
+    length of a window, so that a late message is counted while its window is open.
     """
     msgs = read_link_update_stream(spark, source_dir, files_per_batch)
     usable = msgs.withColumn("action", normalised_action(F.col("action"))).where(
         F.col("action").isNotNull() & F.col("pl_target_id").isNotNull() & F.col("pl_from").isNotNull()
     )
     counted = (
-        usable.withWatermark("event_time", delay)
+        usable.withWatermark("event_time", f"{delay} 1 hour")
         .dropDuplicates(["update_id", "event_time"])
         .groupBy(F.window("event_time", "1 hour").alias("w"), "action")
         .agg(F.count(F.lit(1)).alias("n_changes"))

@@ -136,3 +136,15 @@ def test_pair_operators_on_string_ids(spark):
     assert rev[(None, "a")] == (None, None)
     rows = bag(pair_ops.canonical_pair_rows(edges.toDF("page_a", "page_b")))
     assert rows[("a", None)] == 1 and rows[("a", "b")] == 2
+
+
+def test_actions_are_read_without_white_space_and_case(spark):
+    from pyspark.sql import functions as F
+
+    from linkgraph.operators.updates import normalised_action
+
+    # made-up malformed actions
+    given = ["insert", "Insert ", "insert\t", "\n delete\r\n", "in sert", "", None]
+    rows = spark.createDataFrame([(i, a) for i, a in enumerate(given)], "i int, action string")
+    got = [r[0] for r in rows.orderBy("i").select(normalised_action(F.col("action"))).collect()]
+    assert got == ["insert", "insert", "insert", "delete", None, None, None]

@@ -189,3 +189,9 @@ def test_redirect_chain_lengths(spark, data_dir, folder):
     expected = Counter((ns.get(s), status, hops) for s, (_, hops, status) in closure.items())
     got = {(r[0], r[1], r[2]): r[3] for r in jobs.redirect_chain_lengths(spark, root).collect()}
     assert got == dict(expected)
+
+
+def test_strongly_connected_components_of_no_edges(spark):
+    from linkgraph.operators.graph import strongly_connected
+
+    assert strongly_connected(spark.createDataFrame([], "source_id long, target_id long")).collect() == []

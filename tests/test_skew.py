@@ -62,25 +62,12 @@ def _final_plan(df):
     return plan
 
 
-def test_hot_target_rows_are_joined_map_side(spark, skewed_root, skew_settings, monkeypatch):
-    from linkgraph.operators import resolve
-
-    monkeypatch.setattr(resolve, "MIN_ROWS_FOR_SPLIT", 0)
+def test_adaptive_execution_splits_the_hot_partition(spark, skewed_root, skew_settings):
     links = spark.read.parquet(os.path.join(skewed_root, "pagelinks.parquet"))
     top = links.groupBy("pl_target_id").count().orderBy(F.desc("count")).first()["count"]
     assert top >= links.count() / 3
     df = jobs.mutual_page_pairs(spark, skewed_root)
     assert_matches_sql(df, skewed_root, MUTUAL_PAGE_PAIRS_SQL)
-    assert "BroadcastHashJoin" in _final_plan(df)
-
-
-def test_without_the_split_adaptive_execution_splits_the_hot_partition(spark, skewed_root, skew_settings,
-                                                                      monkeypatch):
-    from linkgraph.operators import resolve
-
-    monkeypatch.setattr(resolve, "HOT_TARGET_SHARE", 0)
-    df = jobs.mutual_page_pairs(spark, skewed_root)
-    assert_matches_sql(df, skewed_root, MUTUAL_PAGE_PAIRS_SQL)
     assert "skew=true" in _final_plan(df)
 
 
@@ -92,9 +79,5 @@ def test_without_the_split_adaptive_execution_splits_the_hot_partition(spark, sk
     ("apply_link_updates", updates.APPLY_LINK_UPDATES_SQL),
     ("mutual_pairs_changes", link_changes.MUTUAL_PAIRS_CHANGES_SQL),
 ])
-@pytest.mark.parametrize("split", [True, False])
-def test_queries_exact_under_skew(spark, skewed_root, skew_settings, monkeypatch, name, reference, split):
-    from linkgraph.operators import resolve
-
-    monkeypatch.setattr(resolve, "MIN_ROWS_FOR_SPLIT", 0 if split else 10**18)
+def test_queries_exact_under_skew(spark, skewed_root, skew_settings, name, reference):
     assert_matches_sql(getattr(jobs, name)(spark, skewed_root), skewed_root, reference)
