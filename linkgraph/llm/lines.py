@@ -127,7 +127,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     more = rest.join(others, (F.col("a.key") == F.col("b.key")) & (F.col("b.at") < F.col("a.at")) & _can_match("a", "b"))
     similar = found.union(_similar(more.select("a.line_id", F.col("b.line_id").alias("earlier")), sets))
 
-    places = lines.select("line_id", F.struct("doc_id", "place").alias("at"))
+    places = stored(lines.select("line_id", F.struct("doc_id", "place").alias("at")), "places")
     firsts = places.groupBy("line_id").agg(F.min("at").alias("first"), F.count("at").alias("times"))
     similar = similar.withColumn("similar", F.lit(True))
     repeats = firsts.join(similar, "line_id", "left").where("times > 1 or similar")
