@@ -33,38 +33,51 @@ def _once(value: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(``doc_id``, ``place``, ``words``, ``line_id``) of all lines with ``SHINGLE_WORDS`` words or more.
+    """(``doc_id``, ``place``, ``line``, ``words``, ``line_id``) of all lines with ``SHINGLE_WORDS`` words or more.
 
-    ``words`` are hashes, and ``line_id`` is a hash of them.
+    ``line_id`` is a hash of the words.
     """
-    rows = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    words = F.array_remove(F.split(F.translate("line", _SEPARATORS, " " * len(_SEPARATORS)), " "), "")
-    rows = rows.select("doc_id", "place", _once(F.transform(words, lambda w: F.xxhash64(w))).alias("words"))
+    text = F.col("text")
+    for separator in _SEPARATORS:
+        text = F.replace(text, F.lit(separator), F.lit(" "))
+    rows = docs.select("doc_id", F.posexplode(F.split(text, "\n")).alias("place", "line"))
+    rows = rows.select("*", _once(_words("line")).alias("words"))
     return rows.where(F.size("words") >= SHINGLE_WORDS).withColumn("line_id", F.xxhash64("words"))
 
 
+def _words(line: str) -> Column:
+    return F.array_remove(F.split(line, " "), "")
+
+
+def _places(words: str) -> Column:
+    """Where the shingles of ``words`` start."""
+    return F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
+
+
+def _shingle(words: str, place: Column) -> Column:
+    return F.xxhash64(*[F.get(words, place + k) for k in range(SHINGLE_WORDS)])
+
+
 def _with_shingles(lines: DataFrame) -> DataFrame:
     """Put ``shingles``, hashes of the distinct runs of ``SHINGLE_WORDS`` words, in place of ``words``."""
-    starts = F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS)
-    runs = F.transform(starts, lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(SHINGLE_WORDS)]))
-    return lines.select(*[c for c in lines.columns if c != "words"], _once(F.array_distinct(runs)).alias("shingles"))
+    rest = [c for c in lines.columns if c != "words"]
+    runs = lines.select(*rest, _once(F.transform(_places("words"), lambda i: _shingle("words", i))).alias("runs"))
+    return runs.select(*rest, _once(F.array_distinct("runs")).alias("shingles"))
 
 
 def _slot(shingle: Column) -> Column:
     return shingle.bitwiseAND(SLOTS - 1).cast("int")
 
 
-def _rarest_first(shingles: DataFrame) -> Column:
-    """The column ``shingles`` in one order for all lines: by the count of a shingle's slot, then by hash."""
-    counts = shingles.select(F.explode("shingles").alias("s")).groupBy(_slot(F.col("s")).alias("slot")).count()
+def _ranked(lines: DataFrame) -> Column:
+    """The column ``shingles`` as numbers that sort alike for all lines: by the count of a shingle's slot, then by hash."""
+    each = lines.select("words", F.explode(_places("words")).alias("i")).select(_slot(_shingle("words", F.col("i"))).alias("slot"))
     ranks = [0] * SLOTS  # the driver holds a number for each slot, whatever the size of the table
-    for rank, row in enumerate(counts.orderBy("count", "slot").collect()):
+    for rank, row in enumerate(each.groupBy("slot").count().orderBy("count", "slot").collect()):
         ranks[row["slot"]] = rank
     table = F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
     low = (1 << 48) - 1
-    return F.sort_array(
-        F.transform("shingles", lambda s: F.shiftleft(F.get(table, _slot(s)), 48).bitwiseOR(F.shiftrightunsigned(s, 16).bitwiseAND(low)))
-    )
+    return F.transform("shingles", lambda s: F.shiftleft(F.get(table, _slot(s)), 48).bitwiseOR(F.shiftrightunsigned(s, 16).bitwiseAND(low)))
 
 
 def _needed(a: str, b: str) -> Column:
@@ -97,11 +110,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     space only are the same.  Null texts have no lines.
     """
     lines = _lines(docs)
-    shingles = _with_shingles(lines)
-    prefix = F.size("ordered") - F.ceil(F.size("ordered") * 0.8 - 1e-9).cast("int") + 1
-    keys = shingles.select(
-        "line_id", F.struct("doc_id", "place").alias("at"), _once(_rarest_first(shingles)).alias("ordered")
-    ).select("line_id", "at", F.size("ordered").alias("n"), F.posexplode(F.slice("ordered", F.lit(1), prefix)).alias("i", "key"))
+    ranked = _with_shingles(lines.select("doc_id", "place", "line_id", "words"))
+    ranked = ranked.select("doc_id", "place", "line_id", _once(_ranked(lines)).alias("ranked"))
+    prefix = F.size("ranked") - F.ceil(F.size("ranked") * 0.8 - 1e-9).cast("int") + 1
+    keys = ranked.select(
+        "line_id", "doc_id", "place", F.size("ranked").alias("n"),
+        F.posexplode(F.slice(F.sort_array("ranked"), F.lit(1), prefix)).alias("i", "key"),
+    )
 
     # Lines that have a key in common, with the earliest and the most frequent of them.
     own = F.struct("at", "line_id", "n", "i")
@@ -109,15 +124,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     met = (
         keys.repartition("key")
         .groupBy("key", "line_id")
-        .agg(F.min("at").alias("at"), F.count("at").alias("times"), F.min("n").alias("n"), F.min("i").alias("i"))
+        .agg(F.min(F.struct("doc_id", "place")).alias("at"), F.count("place").alias("times"), F.min("n").alias("n"), F.min("i").alias("i"))
         .withColumn("lines", F.count("key").over(of_key))
         .withColumn("first", F.min(own).over(of_key))
         .withColumn("usual", F.max_by(own, F.struct("times", "line_id")).over(of_key))
         .where("lines > 1")
     )
     met = stored(met, "lines").alias("a")
-    wanted = met.select("line_id").distinct()
-    sets = stored(_with_shingles(lines.join(wanted, "line_id", "left_semi").select("line_id", "words").dropDuplicates(["line_id"])), "sets")
+    wanted = met.select("line_id", "at.doc_id", "at.place").distinct()
+    texts = lines.select("line_id", "doc_id", "place", "line").join(wanted, ["line_id", "doc_id", "place"], "left_semi")
+    texts = texts.dropDuplicates(["line_id"]).select("line_id", _once(_words("line")).alias("words"))
+    sets = stored(_with_shingles(texts), "sets")
 
     near = met.select("at", "n", "i", "line_id", F.explode(F.array("first", "usual")).alias("b")).alias("a")
     near = near.where((F.col("b.at") < F.col("a.at")) & _can_match("a", "b")).select("line_id", F.col("b.line_id").alias("earlier"))
@@ -141,10 +158,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     is empty, and a null text stays null.  Documents with equal ids are taken for one: what goes from
     one of them goes from all.
     """
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("place").alias("_gone"))
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("place").alias("gone"))
     rest = [c for c in docs.columns if c != "n_removed"]
-    marked = docs.select(*[F.col(f"`{c}`") for c in rest]).join(gone, "doc_id", "left").withColumn("text", text)
-    removed = F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).cast("long").alias("n_removed")
-    return marked.select(*[F.col(f"`{c}`") for c in rest], removed)
+    rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row")).join(gone, "doc_id", "left")
+    rows = rows.select("row", "gone", _once(F.when(F.col("gone").isNotNull(), F.split("row.text", "\n"))).alias("lines"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
+    removed = F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long")
+    return rows.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in rest], removed.alias("n_removed"))
