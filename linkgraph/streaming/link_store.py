@@ -1,17 +1,17 @@
-"""A link table that is updated in place by merging link-change messages.
+"""A link table that link-change messages are merged into by appending.
 
 Layout: Parquet partitioned by ``bucket`` = hash of ``pl_from`` modulo a fixed
-bucket count.  Each row is one link with its current state: ``present``, the
-namespace, and the event time and id of the message that last decided it
-(NULL for links loaded from ``pagelinks``).  Deleted links stay as rows with
-``present`` false, so that a late message older than the deletion cannot bring
-the link back.
-
-A merge reads only the buckets its messages touch, applies every message that
-is newer than the stored decision, and rewrites only buckets where something
-changed (dynamic partition overwrite).  Replaying the same messages - a second
-run, a redelivered copy, or a micro-batch retried after a failure - changes
-nothing and writes nothing.
+bucket count.  Each row is one decision about one link: ``present``, the
+namespace, and the event time and id of the message that decided it (NULL for
+links loaded from ``pagelinks``).  Readers take the latest decision of each link.
+Deletions are rows with ``present`` false, so that a late message older than
+the deletion cannot bring the link back.
+
+A merge reads only the buckets its messages touch and appends the decisions that
+are newer than the stored ones; no stored row is ever rewritten or deleted.  A
+merge that stops half-way leaves the store valid, and running it again adds what
+is missing.  Replaying messages that were merged writes nothing.
+:func:`compact_link_store` writes a copy without superseded decisions.
 """
 
 from __future__ import annotations
@@ -45,17 +45,31 @@ def init_link_store(pagelinks: DataFrame, path: str, buckets: int = 64) -> None:
         F.lit(None).cast("long").alias("decided_update_id"),
         bucket_of(F.col("pl_from"), buckets).alias("bucket"),
     )
-    links.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+    write_buckets(links, path, "errorifexists")
 
 
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The store with its declared schema (an empty store has no files to infer one from)."""
-    return spark.read.schema(STORE_SCHEMA).parquet(path)
+def write_buckets(rows: DataFrame, path: str, mode: str) -> None:
+    """Write ``rows`` by ``bucket``; adaptive execution spreads a large bucket over several tasks."""
+    rows.hint("rebalance", F.col("bucket")).write.mode(mode).partitionBy("bucket").parquet(path)
 
 
-def present_links(spark: SparkSession, path: str) -> DataFrame:
-    """The current link set: one row per present link."""
-    return read_store(spark, path).where(F.col("present")).select(*LINK_KEY, "pl_from_namespace")
+def read_store(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
+    """The latest decision of each link, in the given buckets or all."""
+    rows = spark.read.schema(STORE_SCHEMA).parquet(path)
+    if buckets is not None:
+        rows = rows.where(F.col("bucket").isin(buckets))
+    latest = F.max(F.struct("decided_time", "decided_update_id", "present", "pl_from_namespace", "bucket"))
+    return rows.groupBy(*LINK_KEY).agg(latest.alias("d")).select(*LINK_KEY, "d.*").select(*STORE_COLUMNS)
+
+
+def present_links(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
+    """The current link set, in the given buckets or all: one row per present link."""
+    return read_store(spark, path, buckets).where(F.col("present")).select(*LINK_KEY, "pl_from_namespace")
+
+
+def compact_link_store(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the latest decisions of the store at ``path`` to a new store, for readers to be switched to."""
+    write_buckets(read_store(spark, path), new_path, "errorifexists")
 
 
 def merge_link_updates(spark: SparkSession, path: str, updates: DataFrame, buckets: int = 64) -> DataFrame:
@@ -63,51 +77,20 @@ def merge_link_updates(spark: SparkSession, path: str, updates: DataFrame, bucke
 
     The returned frame (``pl_from``, ``pl_target_id``, ``was_present``,
     ``present``) is materialised in the checkpoint folder, so callers can use
-    it after the store has been rewritten.
+    it after the store has grown.
     """
     dec = link_decisions(usable_updates(updates)).withColumn("bucket", bucket_of(F.col("pl_from"), buckets))
     dec = checkpointed(dec)
     touched = [r[0] for r in dec.select("bucket").distinct().collect()]
-    if not touched:
-        return dec.select(*LINK_KEY, F.lit(None).cast("boolean").alias("was_present"),
-                          F.col("present")).limit(0)
-    cur = read_store(spark, path).where(F.col("bucket").isin(touched))
-    d = dec.select(
+    cur = read_store(spark, path, touched).select(
         *LINK_KEY,
-        F.col("present").alias("d_present"),
-        F.col("pl_from_namespace").alias("d_ns"),
-        F.col("decided_time").alias("d_time"),
-        F.col("decided_update_id").alias("d_id"),
-        F.col("bucket").alias("d_bucket"),
+        F.col("present").alias("was_present"),
+        F.struct("decided_time", "decided_update_id").alias("was_decided"),
     )
-    j = cur.join(d, LINK_KEY, "full")
-    newer = F.col("d_time").isNotNull() & (
-        F.col("decided_time").isNull()
-        | (F.struct("d_time", "d_id") > F.struct("decided_time", "decided_update_id"))
-    )
-    merged = checkpointed(j.select(
-        *LINK_KEY,
-        F.when(newer & F.col("d_present"), F.col("d_ns"))
-        .otherwise(F.col("pl_from_namespace")).cast("int").alias("pl_from_namespace"),
-        F.when(newer, F.col("d_present")).otherwise(F.col("present")).alias("present"),
-        F.when(newer, F.col("d_time")).otherwise(F.col("decided_time")).alias("decided_time"),
-        F.when(newer, F.col("d_id")).otherwise(F.col("decided_update_id")).alias("decided_update_id"),
-        F.coalesce("bucket", "d_bucket").alias("bucket"),
-        F.coalesce(F.col("present"), F.lit(False)).alias("was_present"),
-        newer.alias("_newer"),
+    newer = F.col("was_decided").isNull() | (F.struct("decided_time", "decided_update_id") > F.col("was_decided"))
+    new = checkpointed(dec.join(cur, LINK_KEY, "left").where(newer).withColumn(
+        "was_present", F.coalesce("was_present", F.lit(False))
     ))
-    changed = merged.where(F.col("_newer"))
-    changed_buckets = [r[0] for r in changed.select("bucket").distinct().collect()]
-    if changed_buckets:
-        (
-            merged.where(F.col("bucket").isin(changed_buckets))
-            .select(*STORE_COLUMNS)
-            .repartition("bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(path)
-        )
-    return changed.where(F.col("was_present") != F.col("present")).select(
-        *LINK_KEY, "was_present", "present"
-    )
+    if not new.isEmpty():
+        write_buckets(new.select(*STORE_COLUMNS), path, "append")
+    return new.where(F.col("was_present") != F.col("present")).select(*LINK_KEY, "was_present", "present")

@@ -29,13 +29,15 @@ from linkgraph.session import checkpoint_dir, checkpointed
 from linkgraph.streaming.link_store import bucket_of, merge_link_updates, present_links
 
 
-def read_link_update_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Link-change messages from ``source_dir`` as a stream, with the declared schema."""
-    return (
-        spark.readStream.schema(LINK_UPDATE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def read_link_update_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Link-change messages from ``source_dir`` as a stream, with the declared schema.
+
+    A micro-batch takes all files that have arrived, or ``files_per_batch`` at most.
+    """
+    reader = spark.readStream.schema(LINK_UPDATE_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source_dir)
 
 
 def _start(df: DataFrame, checkpoint_location: str, fn, available_now: bool) -> StreamingQuery:
@@ -56,7 +58,7 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
 
 def ingest_link_updates(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_location: str,
-    files_per_batch: int = 1, available_now: bool = True,
+    files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Store each message once, unchanged, in a table partitioned by UTC ``event_date``.
 
@@ -94,19 +96,31 @@ def ingest_link_updates(
 
 def stream_link_state(
     spark: SparkSession, source_dir: str, store_path: str, checkpoint_location: str,
-    quarantine_dir: str, buckets: int = 64, files_per_batch: int = 1, available_now: bool = True,
+    quarantine_dir: str, buckets: int = 64, files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Merge every micro-batch of messages into the link store at ``store_path``.
 
     Unusable messages of each batch are written to ``quarantine_dir`` with
-    their reasons, in a partition per batch id (overwritten on replay).
+    their reasons, in a partition per batch id (overwritten on replay).  A copy of a
+    message of an earlier batch is a duplicate: the ids of each batch are kept in
+    the folder ``quarantine_dir`` + ``-ids``.
     """
+    ids_dir = f"{quarantine_dir.rstrip('/')}-ids"
+
+    def write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch = checkpointed(batch)
-        rejected = validate_link_updates(batch).withColumn("batch_id", F.lit(batch_id))
-        (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(quarantine_dir))
+        write_batch(batch.select("update_id").distinct(), batch_id, ids_dir)
+        span = batch.agg(F.min("update_id"), F.max("update_id")).collect()[0]
+        earlier = spark.read.schema("update_id long, batch_id long").parquet(ids_dir).where(
+            (F.col("batch_id") < batch_id) & F.col("update_id").between(*span)
+        ).select("update_id")
+        copies = batch.join(earlier, "update_id", "left_semi").withColumn("reason", F.lit("duplicate"))
+        rejected = validate_link_updates(batch.join(earlier, "update_id", "left_anti")).unionByName(copies)
+        write_batch(rejected, batch_id, quarantine_dir)
         merge_link_updates(spark, store_path, batch, buckets)
 
     checkpoint_dir(spark)
@@ -131,27 +145,49 @@ def _pair_flags(links: DataFrame, targets: DataFrame, split_hot: bool = False) -
     ).agg(F.max("fwd").alias("f"), F.max(~F.col("fwd")).alias("b"))
 
 
-PAIR_STORE_SCHEMA = "page_a long, page_b long, bucket int"
+PAIR_STORE_SCHEMA = "page_a long, page_b long, present boolean, batch_id long, bucket int"
+#: The batch that the first pairs are stored under, before all micro-batches.
+FIRST_PAIRS = -1
 
 
-def read_pair_store(spark: SparkSession, path: str) -> DataFrame:
-    """The mutual-pair table with its declared schema (it may hold no pairs)."""
+def _pair_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PAIR_STORE_SCHEMA).parquet(path)
 
 
+def _current_pairs(log: DataFrame) -> DataFrame:
+    latest = log.groupBy("page_a", "page_b").agg(F.max_by("present", "batch_id").alias("present"))
+    return latest.where("present").select("page_a", "page_b")
+
+
+def read_pair_store(spark: SparkSession, path: str) -> DataFrame:
+    """The mutual pairs (``page_a``, ``page_b``) as of the last micro-batch."""
+    return _current_pairs(_pair_log(spark, path))
+
+
+def pair_events(spark: SparkSession, path: str) -> DataFrame:
+    """Pairs that each micro-batch ``added`` or ``removed``: (``page_a``, ``page_b``, ``change``, ``batch_id``)."""
+    change = F.when(F.col("present"), "added").otherwise("removed").alias("change")
+    return _pair_log(spark, path).where(F.col("batch_id") != FIRST_PAIRS).select("page_a", "page_b", change, "batch_id")
+
+
+def _write_pairs(pairs: DataFrame, path: str, batch_id: int, buckets: int) -> None:
+    """Write what one batch says of its pairs, in place of what a stopped attempt at that batch has written."""
+    rows = pairs.select("page_a", "page_b", "present", F.lit(batch_id).cast("long").alias("batch_id"),
+                        bucket_of(F.col("page_a"), buckets).alias("bucket"))
+    (rows.hint("rebalance", F.col("bucket")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id", "bucket").parquet(path))
+
+
 def init_pair_store(spark: SparkSession, store_path: str, targets: DataFrame, pairs_path: str,
                     buckets: int = 64) -> None:
     """Write the mutual pairs of the current link store, partitioned by a bucket of ``page_a``."""
     flags = _pair_flags(present_links(spark, store_path), targets, split_hot=True)
-    pairs = flags.where(F.col("f") & F.col("b")).select(
-        "page_a", "page_b", bucket_of(F.col("page_a"), buckets).alias("bucket")
-    )
-    pairs.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(pairs_path)
+    _write_pairs(flags.where(F.col("f") & F.col("b")).withColumn("present", F.lit(True)), pairs_path, FIRST_PAIRS, buckets)
 
 
 def stream_mutual_pairs(
     spark: SparkSession, tables: LinkTables, source_dir: str, store_path: str, pairs_path: str,
-    events_path: str, checkpoint_location: str, buckets: int = 64, files_per_batch: int = 1,
+    checkpoint_location: str, buckets: int = 64, files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Keep the mutual-pair table at ``pairs_path`` equal to the mutual pairs of the link store.
@@ -159,12 +195,11 @@ def stream_mutual_pairs(
     Each micro-batch is merged into the link store first.  Only pairs whose
     two pages had a link decided by the batch are re-evaluated: their links
     are read from the store buckets of those pages alone, resolved through the
-    (static) link-target map, and compared with the stored pairs.  Pair
-    additions and removals are written to ``events_path`` per batch id, and
-    the pair buckets that changed are rewritten in place.  Because the pairs
-    are re-derived from the store rather than from what the merge changed, a
-    batch replayed after a failure repairs whatever its first attempt left
-    unwritten, and finds nothing to do otherwise.
+    (static) link-target map, and compared with the pairs as of the batch before.
+    The pairs added and removed are the only thing written, as a partition of
+    the pair table for that batch; :func:`read_pair_store` gives the current pairs
+    and :func:`pair_events` the changes.  A batch replayed after a stop derives the same
+    changes again and replaces what its first attempt wrote of them.
     """
     checkpoint_dir(spark)
     targets = checkpointed(resolved_target_pages(tables.linktarget, tables.page, tables.redirect).select(
@@ -186,11 +221,7 @@ def stream_mutual_pairs(
         link_buckets = [r[0] for r in pages.select(bucket_of(F.col("pl_from"), buckets)).distinct().collect()]
         if not link_buckets:
             return
-        links = (
-            present_links(spark, store_path)
-            .where(bucket_of(F.col("pl_from"), buckets).isin(link_buckets))
-            .join(pages, "pl_from", "left_semi")
-        )
+        links = present_links(spark, store_path, link_buckets).join(pages, "pl_from", "left_semi")
         now = (
             _pair_flags(links, targets)
             .join(affected, ["page_a", "page_b"], "left_semi")
@@ -198,25 +229,11 @@ def stream_mutual_pairs(
             .select("page_a", "page_b")
         )
         pair_buckets = [r[0] for r in affected.select(bucket_of(F.col("page_a"), buckets)).distinct().collect()]
-        stored = read_pair_store(spark, pairs_path).where(F.col("bucket").isin(pair_buckets))
-        before = stored.join(affected, ["page_a", "page_b"], "left_semi").select("page_a", "page_b")
-        added = now.join(before, ["page_a", "page_b"], "left_anti").withColumn("change", F.lit("added"))
-        removed = before.join(now, ["page_a", "page_b"], "left_anti").withColumn("change", F.lit("removed"))
-        events = checkpointed(added.unionByName(removed).withColumn("batch_id", F.lit(batch_id)))
-        if events.isEmpty():
-            # nothing to apply; events a previous attempt of this batch recorded stay as they are
-            return
-        (events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(events_path))
-        rewrite = [r[0] for r in events.select(bucket_of(F.col("page_a"), buckets)).distinct().collect()]
-        kept = read_pair_store(spark, pairs_path).where(F.col("bucket").isin(rewrite)).join(
-            removed.select("page_a", "page_b"), ["page_a", "page_b"], "left_anti"
-        ).select("page_a", "page_b")
-        new_rows = checkpointed(kept.unionByName(added.select("page_a", "page_b")).withColumn(
-            "bucket", bucket_of(F.col("page_a"), buckets)
-        ))
-        (new_rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(pairs_path))
+        log = _pair_log(spark, pairs_path).where(F.col("bucket").isin(pair_buckets) & (F.col("batch_id") < batch_id))
+        before = _current_pairs(log.join(affected, ["page_a", "page_b"], "left_semi"))
+        added = now.join(before, ["page_a", "page_b"], "left_anti").withColumn("present", F.lit(True))
+        removed = before.join(now, ["page_a", "page_b"], "left_anti").withColumn("present", F.lit(False))
+        _write_pairs(checkpointed(added.unionByName(removed)), pairs_path, batch_id, buckets)
 
     return _start(read_link_update_stream(spark, source_dir, files_per_batch), checkpoint_location,
                   on_batch, available_now)
@@ -226,7 +243,7 @@ def stream_mutual_pairs(
 
 def windowed_link_change_counts(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint_location: str,
-    delay: str = "3 days", files_per_batch: int = 1, available_now: bool = True,
+    delay: str = "3 days", files_per_batch: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Hourly insert and delete counts by event time, each window written once when it closes.
 

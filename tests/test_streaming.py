@@ -75,7 +75,8 @@ def test_stream_link_state_equals_batch_merge(spark):
     store = scratch_path(spark, "store")
     link_store.init_link_store(_links(spark), store, buckets=4)
     link_streams.stream_link_state(
-        spark, landing, store, scratch_path(spark, "ckpt"), scratch_path(spark, "quarantine"), buckets=4
+        spark, landing, store, scratch_path(spark, "ckpt"), scratch_path(spark, "quarantine"), buckets=4,
+        files_per_batch=1,
     ).awaitTermination()
     got = {tuple(r)[:2] for r in link_store.present_links(spark, store).collect()}
     all_msgs = spark.createDataFrame(rows, LINK_UPDATE_SCHEMA)
@@ -93,7 +94,7 @@ def test_windowed_counts_close_windows_once(spark):
     spark.createDataFrame([msg(101, 60 * 24 * 9, 1, 10, "delete")], LINK_UPDATE_SCHEMA).coalesce(1).write.parquet(
         f"{landing}/s=2")
     out = scratch_path(spark, "windows")
-    link_streams.windowed_link_change_counts(spark, landing, out, scratch_path(spark, "ckpt")).awaitTermination()
+    link_streams.windowed_link_change_counts(spark, landing, out, scratch_path(spark, "ckpt"), files_per_batch=1).awaitTermination()
     rows = {(r["window_start"].replace(tzinfo=None), r["action"], r["n_changes"])
             for r in spark.read.parquet(out).collect()}
     assert (dt.datetime(2026, 12, 1, 0, 0), "insert", 5) in rows
@@ -135,7 +136,37 @@ def test_replayed_batch_repairs_a_stale_pair_table(spark):
     link_store.merge_link_updates(spark, store, spark.read.parquet(landing).drop("s"), buckets=4)
     assert link_streams.read_pair_store(spark, pairs).count() == 0
     link_streams.stream_mutual_pairs(
-        spark, tables, landing, store, pairs, scratch_path(spark, "events"), scratch_path(spark, "ckpt"), buckets=4
+        spark, tables, landing, store, pairs, scratch_path(spark, "ckpt"), buckets=4
     ).awaitTermination()
-    assert {tuple(r) for r in link_streams.read_pair_store(spark, pairs).select("page_a", "page_b").collect()} == {
-        (1, 2)}
+    assert {tuple(r) for r in link_streams.read_pair_store(spark, pairs).collect()} == {(1, 2)}
+    assert [tuple(r) for r in link_streams.pair_events(spark, pairs).collect()] == [(1, 2, "added", 0)]
+
+
+def test_merge_adds_files_and_a_stopped_merge_is_completed(spark):
+    store = scratch_path(spark, "store")
+    link_store.init_link_store(_links(spark), store, buckets=4)
+    before = _files(store)
+    updates = spark.createDataFrame(
+        [msg(1, 1, 1, 10, "delete"), msg(2, 2, 3, 30, "insert\t"), msg(3, 3, 4, 30, "insert")], LINK_UPDATE_SCHEMA)
+    # the first attempt stopped when only one message's decision had been written
+    link_store.merge_link_updates(spark, store, updates.where("update_id = 2"), buckets=4)
+    link_store.merge_link_updates(spark, store, updates, buckets=4)
+    assert before.items() <= _files(store).items()
+    got = {tuple(r)[:2] for r in link_store.present_links(spark, store).collect()}
+    assert got == {(1, 11), (2, 10), (3, 30), (4, 30)}
+    compact = scratch_path(spark, "compact")
+    link_store.compact_link_store(spark, store, compact)
+    assert {tuple(r)[:2] for r in link_store.present_links(spark, compact).collect()} == got
+    assert spark.read.parquet(compact).count() == 5
+
+
+def test_copies_in_later_batches_are_set_aside_as_duplicates(spark):
+    landing, quarantine, store = (scratch_path(spark, n) for n in ("landing", "quarantine", "store"))
+    bad, good = msg(1, 1, 1, 10, "bogus"), msg(2, 2, 3, 30, "insert")
+    link_store.init_link_store(_links(spark), store, buckets=4)
+    ckpt = scratch_path(spark, "ckpt")
+    for k in range(2):  # the stream is stopped and started again between the two files
+        spark.createDataFrame([bad, good], LINK_UPDATE_SCHEMA).coalesce(1).write.parquet(f"{landing}/s={k}")
+        link_streams.stream_link_state(spark, landing, store, ckpt, quarantine, buckets=4).awaitTermination()
+    rows = spark.read.parquet(quarantine).select("batch_id", "update_id", "reason").collect()
+    assert sorted(tuple(r) for r in rows) == [(0, 1, "bad_action"), (1, 1, "duplicate"), (1, 2, "duplicate")]
