@@ -4,7 +4,10 @@
 
 runs the named query over the tables under ``INPUT_ROOT`` and writes the
 result as Parquet to ``OUTPUT_DIR``, replacing an earlier output.  Any query
-of :mod:`linkgraph.jobs` can be named; ``--list`` prints them.
+of :mod:`linkgraph.jobs` can be named; ``--list`` prints them.  Jobs that write
+folders of their own take these as further arguments:
+
+    ... run_validate_link_tables INPUT_ROOT OUTPUT_DIR --set quarantine_dir=DIR --set clean_dir=DIR
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from collections.abc import Callable
 
 from linkgraph import jobs
 from linkgraph.session import build_session
@@ -26,11 +30,24 @@ def available() -> dict:
     }
 
 
+def further_arguments(job: Callable, settings: list[str]) -> dict[str, str | int]:
+    """The arguments of ``job`` after the session and the input root, from ``NAME=VALUE`` texts."""
+    known = dict(list(inspect.signature(job).parameters.items())[2:])
+    given = dict(s.partition("=")[::2] for s in settings)
+    if unknown := given.keys() - known.keys():
+        raise ValueError(f"{job.__name__} has no argument {', '.join(sorted(unknown))}")
+    if missing := [n for n, p in known.items() if p.default is p.empty and n not in given]:
+        raise ValueError(f"{job.__name__} also needs --set for {', '.join(missing)}")
+    return {n: int(v) if isinstance(known[n].default, int) else v for n, v in given.items()}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="linkgraph", description=__doc__.splitlines()[0])
     parser.add_argument("query", nargs="?", help="query name, e.g. mutual_page_pairs")
     parser.add_argument("input_root", nargs="?", help="folder holding one dataset per table")
     parser.add_argument("output_dir", nargs="?", help="folder to write the result to")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="settings",
+                        help="a further argument of the job; can be repeated")
     parser.add_argument("--list", action="store_true", help="list the queries and exit")
     args = parser.parse_args(argv)
     queries = available()
@@ -42,8 +59,12 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("query, input_root and output_dir are required")
     if args.query not in queries:
         parser.error(f"unknown query {args.query!r}; use --list")
+    try:
+        further = further_arguments(queries[args.query], args.settings)
+    except ValueError as e:
+        parser.error(str(e))
     spark = build_session(f"linkgraph-{args.query}")
-    write_parquet(queries[args.query](spark, args.input_root), args.output_dir)
+    write_parquet(queries[args.query](spark, args.input_root, **further), args.output_dir)
     return 0
 
 

@@ -410,6 +410,12 @@ def validate_link_tables(spark: SparkSession, root: str) -> DataFrame:
     return validation.failure_counts(flagged)
 
 
+def run_validate_link_updates(spark: SparkSession, root: str, quarantine_dir: str) -> DataFrame:
+    """Write link-change messages that cannot be applied, with reasons, to a folder; return the counts."""
+    write_parquet(updates.validate_link_updates(_read(spark, root, "link_updates")), quarantine_dir)
+    return updates.rejection_counts(spark.read.parquet(quarantine_dir))
+
+
 def run_validate_link_tables(spark: SparkSession, root: str, quarantine_dir: str, clean_dir: str) -> DataFrame:
     """Write quarantined and clean rows of the link tables; return the failure counts."""
     flagged = validation.validate_link_tables(_tables(spark, root), _read(spark, root, "namespaces"))
@@ -491,8 +497,8 @@ def write_pairs(spark: SparkSession, root: str) -> DataFrame:
 def run_apply_link_updates(spark: SparkSession, root: str, store_path: str, buckets: int = 64) -> DataFrame:
     """Merge the link changes under ``root`` into the link store at ``store_path``, in place.
 
-    The store is created from ``pagelinks`` on first use.  Only buckets whose
-    links change are rewritten, and running again with the same messages
+    The store is created from ``pagelinks`` on first use.  Only new decisions are
+    written, as added files, and running again with the same messages
     writes nothing.  Returns the current link set.
     """
     from linkgraph.streaming import link_store

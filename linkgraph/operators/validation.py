@@ -84,10 +84,11 @@ def failure_counts(flagged: dict[str, DataFrame]) -> DataFrame:
 
 
 def write_validated(flagged: dict[str, DataFrame], quarantine_dir: str, clean_dir: str) -> None:
-    """Failing rows with their rules to ``quarantine_dir/<table>``, passing rows to ``clean_dir/<table>``."""
+    """Failing rows with their rules and ``table_name`` to ``quarantine_dir/<table>``, passing rows to ``clean_dir/<table>``."""
     for name, df in flagged.items():
         df = checkpointed(df)
-        df.where(F.size("failed_rules") > 0).write.mode("overwrite").parquet(f"{quarantine_dir}/{name}")
+        failed = df.where(F.size("failed_rules") > 0).withColumn("table_name", F.lit(name))
+        failed.write.mode("overwrite").parquet(f"{quarantine_dir}/{name}")
         df.where(F.size("failed_rules") == 0).drop("failed_rules").write.mode("overwrite").parquet(
             f"{clean_dir}/{name}"
         )

@@ -91,7 +91,9 @@ def test_validation_writes_quarantine_and_clean_rows(spark, odd, tmp_out):
     assert_matches_sql(counts, odd, VALIDATE_LINK_TABLES_SQL)
     for name in ("page", "redirect", "linktarget", "pagelinks"):
         total = duck_rows(odd, f"SELECT COUNT(*) FROM {name}")[1][0][0]
-        quarantined = spark.read.parquet(f"{tmp_out}/q/{name}").count()
+        failed = spark.read.parquet(f"{tmp_out}/q/{name}")
+        assert failed.where(failed.table_name != name).isEmpty()
+        quarantined = failed.count()
         clean = spark.read.parquet(f"{tmp_out}/c/{name}")
         assert quarantined + clean.count() == total
         assert clean.count() == clean.distinct().count()
