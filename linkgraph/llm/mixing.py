@@ -53,7 +53,8 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
     ) / F.sum("weight").over(after)
     rows = rows.withColumn("level", level)
     reached = F.when(most * F.col("source_size") >= F.col("level") * F.col("weight") * (1 - 1e-12), F.col("level"))
-    rows = rows.withColumn("level", F.coalesce(F.min(reached).over(everything), F.lit(float("inf"))))
+    # The first source that isn't full has the level of all; from there on, each level counts it as full and falls.
+    rows = rows.withColumn("level", F.coalesce(F.max(reached).over(everything), F.lit(float("inf"))))
     return rows.select(
         "source", "source_size", F.least(most * F.col("source_size"), F.col("weight") * F.col("level")).alias("target")
     )

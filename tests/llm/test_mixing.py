@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from linkgraph.llm.mixing import mix, mixing_report
+from linkgraph.llm.mixing import mix, mixing_report, source_targets
 
 SCHEMA = "target string, doc_id long, source string, text string"
 
@@ -49,6 +49,18 @@ def test_sources_come_near_their_targets(spark):
     assert mixed.count() == sum(r.copies for r in got)
 
 
+def test_many_sources_of_similar_size_have_weighted_targets(spark):
+    size = {f"s{i:02}": 1000 + 37 * i % 101 for i in range(20)}
+    sources = spark.createDataFrame(list(size.items()), "source string, source_size long")
+    got = {r.source: r.target for r in source_targets(sources, (5, 2, 1), 1.5, 2.0).collect()}
+    assert got == pytest.approx(_slow_targets(size))
+    assert sum(got.values()) == pytest.approx(1.5 * sum(size.values()))
+
+    rows = [("x", i, f"s{i % 20:02}", "w " * (i % 7 + 1)) for i in range(4000)]
+    report = mixing_report(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum(r.taken for r in report) == pytest.approx(1.5 * sum(r.size for r in report), rel=0.01)
+
+
 def test_one_document_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([("x", 1, None, "a b c")] * 2, SCHEMA)
     assert [r.taken for r in mixing_report(docs).collect()] in ([3, 3], [6, 6])
