@@ -1,7 +1,8 @@
 """Removing repeated lines across documents by an exact set-similarity join.
 
-A line is the set of its five-word shingles.  A line goes when an earlier line, in the order of
-document ids and places, is the same or has a Jaccard similarity of 0.8 or more with it.
+A line is the set of its five-word shingles; one of fewer words is a single shingle.  A line goes when an
+earlier line, in the order of document ids and places, is the same or has a Jaccard similarity of 0.8 or
+more with it.
 
 The join follows the prefix principle: with the shingles of every line in one order, rarest first, two similar
 lines share a shingle within the first ``n - ceil(0.8 * n) + 1`` of their n shingles.  Only lines that
@@ -33,7 +34,7 @@ def _once(value: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(``doc_id``, ``place``, ``line``, ``words``, ``line_id``) of all lines with ``SHINGLE_WORDS`` words or more.
+    """(``doc_id``, ``place``, ``line``, ``words``, ``line_id``) of all lines that have words.
 
     ``line_id`` is a hash of the words.
     """
@@ -42,7 +43,7 @@ def _lines(docs: DataFrame) -> DataFrame:
         text = F.replace(text, F.lit(separator), F.lit(" "))
     rows = docs.select("doc_id", F.posexplode(F.split(text, "\n")).alias("place", "line"))
     rows = rows.select("*", _once(_words("line")).alias("words"))
-    return rows.where(F.size("words") >= SHINGLE_WORDS).withColumn("line_id", F.xxhash64("words"))
+    return rows.where(F.size("words") > 0).withColumn("line_id", F.xxhash64("words"))
 
 
 def _words(line: str) -> Column:
@@ -106,10 +107,12 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(``doc_id``, ``place``) of every line that repeats an earlier one; places count from 0.
 
-    Lines of fewer than five words are never repeats: they say too little.  Lines that differ in white
-    space only are the same.  Null texts have no lines.
+    Lines of one to four words repeat only equal lines, and so does a line without spaces, whatever its length.
+    Lines without words are never repeats.  Lines that differ in white space only are the same.  Null texts
+    have no lines.
     """
-    lines = _lines(docs)
+    every = _lines(docs)
+    lines = every.where(F.size("words") >= SHINGLE_WORDS)  # a single shingle has no similar ones to look for
     ranked = _with_shingles(lines.select("doc_id", "place", "line_id", "words"))
     ranked = ranked.select("doc_id", "place", "line_id", _once(_ranked(lines)).alias("ranked"))
     prefix = F.size("ranked") - F.ceil(F.size("ranked") * 0.8 - 1e-9).cast("int") + 1
@@ -144,7 +147,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     more = rest.join(others, (F.col("a.key") == F.col("b.key")) & (F.col("b.at") < F.col("a.at")) & _can_match("a", "b"))
     similar = found.union(_similar(more.select("a.line_id", F.col("b.line_id").alias("earlier")), sets))
 
-    places = stored(lines.select("line_id", F.struct("doc_id", "place").alias("at")), "places")
+    places = stored(every.select("line_id", F.struct("doc_id", "place").alias("at")), "places")
     firsts = places.groupBy("line_id").agg(F.min("at").alias("first"), F.count("at").alias("times"))
     similar = similar.withColumn("similar", F.lit(True))
     repeats = firsts.join(similar, "line_id", "left").where("times > 1 or similar")

@@ -14,8 +14,8 @@ def _slow(rows) -> set:
     for _, doc, text in sorted((r for r in rows if r[2] is not None), key=lambda r: r[1]):
         for place, line in enumerate(text.split("\n")):
             words = line.split()
-            if len(words) >= 5:
-                own = {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+            if words:
+                own = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
                 if any(len(own & s) >= 0.8 * len(own | s) - 1e-12 for s in seen):
                     out.add((doc, place))
                 seen.append(own)
@@ -50,3 +50,11 @@ def test_empty_table_and_a_very_long_line(spark):
     docs = spark.createDataFrame([("x", 1, "long line " * 50_000), ("x", 2, "long line " * 50_000)], SCHEMA)
     assert without_repeated_lines(docs.limit(0)).collect() == []
     assert [tuple(r) for r in repeated_lines(docs).collect()] == [(2, 0)]
+
+
+def test_short_lines_and_lines_without_spaces_go_when_they_repeat(spark):
+    unspaced = "这一行没有空格但是很长" * 5
+    rows = [("x", 1, f"Read more\n\nHome\n{unspaced}"), ("x", 2, f"Read  more\n\nRead more now\nhome\n{unspaced}\nHome"), ("x", 3, "Home")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(map(tuple, repeated_lines(docs).collect())) == [(2, 0), (2, 4), (2, 5), (3, 0)]
+    assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == {1: rows[0][2], 2: "\nRead more now\nhome", 3: ""}
