@@ -10,12 +10,14 @@ short and long texts.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Shares of documents between which a term is in the lexicon.
 BAND = (0.001, 0.1)
-#: The lexicon has one term for each slot at most; a power of two.
+#: Slots by which terms are looked up in the lexicon, a power of two.
 SLOTS = 1 << 16
 #: Parts of a fingerprint.  The first has the whole lexicon, the others a term in 4, 16, 64 and 256 by turns.
 PARTS = 29
@@ -34,7 +36,7 @@ def _terms(text: str) -> Column:
 
 
 def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> Column:
-    """The terms within the band as a constant array, each in the slot that its hash names; 0 is none.
+    """All terms within the band as a constant array of slots; each has the terms whose hashes name it.
 
     All documents are counted.  The band's lower end bounds the lexicon: with s terms in a document on
     average, no more than ``s / band[0]`` terms can reach it.
@@ -42,10 +44,10 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = BAND) -> Column:
     n = docs.count()
     counts = docs.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
     inside = counts.where(F.col("count").between(max(2, band[0] * n), band[1] * n))
-    slots = [0] * SLOTS
-    for row in inside.groupBy(F.col("term").bitwiseAND(SLOTS - 1).alias("slot")).agg(F.max("term").alias("term")).toLocalIterator():
-        slots[row["slot"]] = row["term"]
-    return F.split(F.lit(",".join(map(str, slots))), ",").cast("array<bigint>")
+    slots: list[list[int]] = [[] for _ in range(SLOTS)]
+    for row in inside.select("term").toLocalIterator():
+        slots[row["term"] & (SLOTS - 1)].append(row["term"])
+    return F.from_json(F.lit(json.dumps(slots)), "array<array<bigint>>")
 
 
 def _sub_lexicon(terms: str, i: int) -> Column:
@@ -59,7 +61,7 @@ def with_fingerprint(texts: DataFrame, words: Column, text: str, name: str) -> D
 
     A text without any term of the lexicon is described by all of its terms.
     """
-    known = F.filter("_terms", lambda t: F.get(words, t.bitwiseAND(SLOTS - 1).cast("int")) == t)
+    known = F.filter("_terms", lambda t: F.array_contains(F.get(words, t.bitwiseAND(SLOTS - 1).cast("int")), t))
     parts = [_sub_lexicon("_known", i) for i in range(PARTS)]
     found = texts.select("*", _once(_terms(text)).alias("_terms")).select("*", _once(F.sort_array(known)).alias("_known"))
     found = found.withColumn("_known", F.when(F.size("_known") > 0, F.col("_known")).otherwise(F.sort_array("_terms")))

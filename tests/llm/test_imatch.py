@@ -5,7 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 
-from linkgraph.llm.imatch import fingerprint_report
+from pyspark.sql import functions as F
+
+from linkgraph.llm import imatch
+from linkgraph.llm.imatch import fingerprint_report, lexicon, with_fingerprint
 
 SCHEMA = "n_chars string, doc_id long, text string"
 
@@ -41,3 +44,15 @@ def test_odd_texts(spark):
     one = fingerprint_report(docs.where("doc_id = 7")).collect()
     assert [(r.near_next, r.n_chars) for r in one] == [(1.0, 3)]
     assert fingerprint_report(docs.limit(0)).collect() == []
+
+
+def test_terms_that_share_a_slot_are_all_in_the_lexicon(spark, monkeypatch):
+    monkeypatch.setattr(imatch, "SLOTS", 4)
+    docs = spark.createDataFrame([("x", i, f"w{i // 2} v{i // 2}") for i in range(60)], SCHEMA)
+    words = lexicon(docs, (0.0, 0.5))
+    slots = spark.range(1).select(words.alias("slots")).first().slots
+    assert len(slots) == 4 and sum(map(len, slots)) == 60
+    # Each text shares one word with the text of every other row, and only the other word tells them apart.
+    texts = spark.createDataFrame([("x", i, f"w0 v{i}") for i in range(30)], SCHEMA)
+    prints = with_fingerprint(texts, words, "text", "own").select(F.col("own")[0].alias("whole")).collect()
+    assert len({r.whole for r in prints}) == 30
