@@ -28,6 +28,9 @@ INLINE = frozenset(
 #: Elements without content, and those whose content is no text of the page.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track".split())
 HIDDEN = frozenset("script style noscript template head title svg math iframe object canvas audio video select textarea button".split())
+#: Hidden elements that may stand in a head.  Any other element but an empty one of ``HEAD_EMPTY`` ends it, as text does.
+HEAD_HIDDEN = frozenset("script style noscript noframes template title".split())
+HEAD_EMPTY = frozenset("base basefont bgsound link meta".split())
 #: Which open elements a start tag ends where their end tags are left out.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 PAGES_TO_LEARN_FROM = 400
@@ -57,8 +60,15 @@ class _Tree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden[:1] == ["head"]:
+            if self.hidden == ["head"] and tag in HEAD_HIDDEN:
+                self.hidden.append(tag)
+                return
+            # A body also ends what was left open in the head.
+            if tag == "body" or self.hidden == ["head"] and tag not in HEAD_EMPTY | {"head", "html"}:
+                self.hidden.clear()
         if self.hidden:
-            if tag == self.hidden[-1]:
+            if tag == self.hidden[-1] != "head":
                 self.hidden.append(tag)
             return
         if tag in EMPTY:
@@ -87,6 +97,8 @@ class _Tree(HTMLParser):
         if self.hidden:
             if tag == self.hidden[-1]:
                 self.hidden.pop()
+            elif tag == self.hidden[0] == "head":
+                self.hidden.clear()
             return
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
@@ -99,6 +111,8 @@ class _Tree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden.clear()
         if self.hidden:
             return
         at = self.open[-1]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from linkgraph.llm.html_text import main_texts, train
+from linkgraph.llm.html_text import _Tree, main_texts, train
 from linkgraph.llm.labelled_pages import invented_pages
 
 
@@ -31,3 +31,15 @@ def test_markup_and_odd_pages(spark):
     odd = spark.createDataFrame([(None,), ("",), ("<<<>>>&#xZZ;</p></div>",), ("<div>" * 3000,), ("",)], "html string")
     assert len(main_texts(odd, model).collect()) == 5
     assert main_texts(odd.limit(0), model).collect() == []
+
+
+def test_pages_without_the_end_tag_of_their_head():
+    model = train(invented_pages(200), steps=120)
+    text = " ".join(["five"] * 40)
+    head = "<html><head><meta charset=utf-8><title>Not this</title><noscript><img src=x>nor this</noscript><style>p{}</style>"
+    rest = f"<article><h1>Title</h1><p>{text}</p></article></html>"
+    closed = model.texts([f"{head}</head><body>{rest}"])
+    assert closed == [f"Title {text}"]
+    pages = [f"{head}<body>{rest}", f"{head}\n{rest}", f"{head}<noscript><body>{rest}", f"{head}<title>open</head><body>{rest}"]
+    assert model.texts(pages) == closed * len(pages)
+    assert "".join(t for _, run in _Tree(f"{head}Bare words").runs for t in run) == "Bare words"
