@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkgraph.llm.groups import LocalGroups, smallest_linked_id
-from linkgraph.session import checkpointed
+from linkgraph.session import checkpointed, stored
 
 #: Children of a tree node, and fingerprints searched for at a time.
 FANOUT, SEARCHES = 8, 4096
@@ -175,6 +175,14 @@ def simhash_groups(
 
 
 def first_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
-    groups = simhash_groups(docs, shingle_words, max_bits)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id.
+
+    A null id comes after all others.  Of rows with equal ids in a group, one is kept at most; rows with equal
+    ids in different groups are judged separately.
+    """
+    # Ids may be null or repeated, so rows are told apart by a key that is written with them.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = simhash_groups(rows, shingle_words, max_bits, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    by_id = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(by_id).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -76,9 +76,17 @@ def test_repeated_rows_and_empty_tables(spark):
     one = [("same text here", 3, None, None)] * 2 + [("same  TEXT here", 4, None, None), (None, 9, None, None)]
     docs = spark.createDataFrame(one, SCHEMA)
     assert sorted((r.doc_id, r.component_id) for r in simhash_groups(docs).collect()) == [(3, 3), (3, 3), (4, 3), (9, 9)]
-    assert sorted(r.doc_id for r in first_of_each_group(docs).collect()) == [3, 3, 9]
+    assert sorted(r.doc_id for r in first_of_each_group(docs).collect()) == [3, 9]
     assert simhash_groups(docs.limit(0)).collect() == []
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    alone, twice, other = "no other text is like this one", "two rows have this very text", "a third text with words of its own"
+    rows = [(alone, None, "x", None), (twice, None, "x", None), (twice, 8, "x", None), (twice, 5, "x", None), (twice, 5, "x", None), (other, 5, "x", None)]
+    got = first_of_each_group(spark.createDataFrame(rows, SCHEMA))
+    assert got.columns == ["text", "doc_id", "component_id", "bits"]
+    assert sorted((r.text, r.doc_id) for r in got.collect()) == sorted([(alone, None), (twice, 5), (other, 5)])
+
+
 def test_very_long_text():
     assert fingerprint(b"ab " * 100_000, 4) == _slow_fingerprint("ab ab ab ab", 4)
