@@ -1,4 +1,4 @@
-"""Removing passages that repeat across documents, with a family of suffix arrays.
+"""Removing passages that repeat across documents, with a family of sorted string arrays.
 
 Every byte goes that is covered by a string of ``LENGTH`` bytes which also starts in a document with
 a smaller id.  To find those strings without sending the text of every position around, each string
@@ -8,9 +8,9 @@ equal anchors.
 1. Documents are dealt to blocks, and blocks report the hashes of their anchors.
 2. Anchors that occur in one document only are dropped; they are most of the text.
 3. Blocks send the text around the other anchors to the anchor's bucket.
-4. A bucket takes its texts in batches by document id.  A batch gets a suffix array, which is scanned
-   against the suffix arrays of all smaller ids; these are kept in levels, and levels of like size
-   are merged, so there are logarithmically many.
+4. A bucket takes its texts in batches by document id.  The strings of a batch are sorted and looked up by
+   binary search among those of all smaller ids; these are kept in sorted levels, and levels of like
+   size are merged, so there are logarithmically many.
 5. Blocks cut out what was found.
 
 Blocks and buckets grow in number with the session's shuffle partitions, not in size.
