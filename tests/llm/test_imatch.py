@@ -50,9 +50,8 @@ def test_terms_that_share_a_slot_are_all_in_the_lexicon(spark, monkeypatch):
     monkeypatch.setattr(imatch, "SLOTS", 4)
     docs = spark.createDataFrame([("x", i, f"w{i // 2} v{i // 2}") for i in range(60)], SCHEMA)
     words = lexicon(docs, (0.0, 0.5))
-    slots = spark.range(1).select(words.alias("slots")).first().slots
-    assert len(slots) == 4 and sum(map(len, slots)) == 60
-    # Each text shares one word with the text of every other row, and only the other word tells them apart.
-    texts = spark.createDataFrame([("x", i, f"w0 v{i}") for i in range(30)], SCHEMA)
+    # Each text lacks one of the terms, and only that tells them apart.
+    terms = [f"{letter}{i}" for letter in "vw" for i in range(30)]
+    texts = spark.createDataFrame([("x", i, " ".join(t for t in terms if t != gone)) for i, gone in enumerate(terms)], SCHEMA)
     prints = with_fingerprint(texts, words, "text", "own").select(F.col("own")[0].alias("whole")).collect()
-    assert len({r.whole for r in prints}) == 30
+    assert len({r.whole for r in prints}) == len(terms)
