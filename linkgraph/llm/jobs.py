@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkgraph.llm import bpe, embeddings, html_text, imatch, lines, mixing, passages, simhash, token_counts, toxicity
+from linkgraph.llm import (
+    bpe,
+    embeddings,
+    fill_in_middle,
+    filter_audit,
+    html_text,
+    imatch,
+    lines,
+    mixing,
+    passages,
+    simhash,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from linkgraph.sources.tables import read_table
 
 
@@ -67,3 +81,32 @@ def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page, and its length in code points."""
     pages = read_table(spark, root, "pages").select("page_id", "url", "html")
     return html_text.main_texts(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+#: What may be crawled: the longest rule that fits an address decides.
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "allow"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each web page may be used, by the rules for its address or by how its host is linked."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_filter.judged_pages(read_table(spark, root, "pages").select("page_id", "url", "html"), rules).drop("url")
+
+
+def fill_in_middle_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged to have its middle filled in, and rebuilt from that, as sizes and digests."""
+    rows = fill_in_middle.fill_in_middle(read_table(spark, root, "documents").select("doc_id", "text"), seed=1, plain=10, spm=20)
+    rebuilt = fill_in_middle.with_restored_texts(rows)
+    about = ("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256")
+    return rebuilt.select(*about, F.sha2(F.col("text").cast("binary"), 256).alias("restored_sha256"))
+
+
+def quality_filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five quality filters removes at each place of each order, by language."""
+    return filter_audit.filter_interactions(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
