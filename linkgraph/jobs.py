@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkgraph.operators import (
     approx,
+    article_links,
+    history,
     link_reports,
+    mentions,
     quality,
     redirects,
     revisions,
@@ -24,7 +27,9 @@ from linkgraph.operators import (
 )
 from linkgraph.operators import pairs as pair_ops
 from linkgraph.operators import resolve
-from linkgraph.plans import graph_metrics, learned, link_changes, page_pairs
+from linkgraph.plans import graph_metrics, learned, link_changes, page_pairs, weekly_refresh
+from linkgraph.session import scratch_path
+from linkgraph.sources import dumps
 from linkgraph.sources import tables as src
 from linkgraph.sources.sinks import write_parquet
 
@@ -305,6 +310,27 @@ def mutual_pairs_after_updates(spark: SparkSession, root: str) -> DataFrame:
     return link_changes.mutual_pairs_after_updates(_tables(spark, root), _read(spark, root, "link_updates"))
 
 
+def link_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every period in which a link was present."""
+    return history.link_history(_read(spark, root, "pagelinks"), _read(spark, root, "link_updates"))
+
+
+def weekly_link_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Sizes of the weekly results, published to a new folder under the checkpoint folder."""
+    return weekly_refresh.weekly_link_refresh(spark, _tables(spark, root), _read(spark, root, "link_updates"), scratch_path(spark, "weekly"))
+
+
+def run_weekly_link_refresh(spark: SparkSession, root: str, messages_dir: str, results_dir: str) -> DataFrame:
+    """Merge the messages into the link table, publish links and mutual pairs to a folder; return their sizes."""
+    return weekly_refresh.weekly_link_refresh(spark, _tables(spark, root), spark.read.parquet(messages_dir), results_dir)
+
+
+def run_import_table_dumps(spark: SparkSession, dump_root: str, tables_dir: str) -> DataFrame:
+    """Load the dumps ``page.sql``, ``redirect.sql``, ... as Parquet tables into a folder; return their sizes."""
+    dumps.import_table_dumps(spark, dumps.dump_folders(dump_root), tables_dir)
+    return src.scan_link_tables(spark, tables_dir)
+
+
 # --- approximate answers ------------------------------------------------------
 
 
@@ -356,6 +382,30 @@ def near_miss_titles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def revision_link_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Links that each article revision added or removed, with editor and time."""
+    return article_links.revision_link_changes(_read(spark, root, "articles"), _read(spark, root, "namespaces"))
+
+
+def _article_tables(spark: SparkSession, root: str) -> list[DataFrame]:
+    return [_read(spark, root, name) for name in ("articles", "namespaces", "page", "redirect")]
+
+
+def broken_section_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links and redirects to sections that the target article doesn't have."""
+    return article_links.broken_section_links(*_article_tables(spark, root))
+
+
+def link_label_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Which pages each link label leads to, and how often."""
+    return article_links.link_label_dictionary(*_article_tables(spark, root))
+
+
+def title_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Page titles mentioned in each article's text, and whether the article links to them."""
+    return mentions.title_mentions(_read(spark, root, "articles"), _tables(spark, root))
+
+
 # --- whole-graph measures -----------------------------------------------------
 
 
@@ -485,8 +535,6 @@ def project_rename(spark: SparkSession, root: str) -> DataFrame:
 
 def write_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Write the as-written pairs and then the mutual pairs to one new folder; read back the survivor."""
-    from linkgraph.session import scratch_path
-
     out = scratch_path(spark, "pairs")
     tables = _tables(spark, root)
     write_parquet(page_pairs.page_pairs_as_written(tables), out)

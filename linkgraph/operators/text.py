@@ -34,18 +34,19 @@ def link_title(c: Column) -> Column:
     return _upper_first(t)
 
 
-def wikitext_links(articles: DataFrame, namespaces: DataFrame) -> DataFrame:
-    """Written links of each page's current revision, counted per (page, namespace, title).
+def parsed_links(texts: DataFrame, namespaces: DataFrame) -> DataFrame:
+    """Every link written in ``texts (wikitext, ...)``, one row each, with the other columns of its text.
 
-    ``namespaces`` is a fixed list of a few dozen rows and is broadcast.
+    New columns: ``inner`` (all between the brackets), ``target`` (what precedes the first ``|`` and then the first
+    ``#``), ``target_namespace`` and ``target_title``.  The title is empty where the link names none.  Links are found in
+    the scan, so texts are never shuffled.  ``namespaces`` is a fixed list of a few dozen rows and is broadcast.
     """
-    cur = latest_revisions(articles).select("page_id", "wikitext")
-    inner = cur.select(
-        "page_id", F.explode(F.regexp_extract_all("wikitext", F.lit(WIKILINK_PATTERN), 1)).alias("inner")
-    )
+    keys = [c for c in texts.columns if c != "wikitext"]
+    inner = texts.select(*keys, F.explode(F.regexp_extract_all("wikitext", F.lit(WIKILINK_PATTERN), 1)).alias("inner"))
     target = F.substring_index(F.substring_index(F.col("inner"), "|", 1), "#", 1)
     parsed = inner.select(
-        "page_id",
+        *keys,
+        "inner",
         target.alias("target"),
         F.when(F.instr(target, ":") > 0, F.substring_index(target, ":", 1)).alias("prefix"),
     ).withColumn(
@@ -57,12 +58,19 @@ def wikitext_links(articles: DataFrame, namespaces: DataFrame) -> DataFrame:
     resolved = parsed.join(ns, "prefix_key", "left")
     rest = F.expr("substr(target, instr(target, ':') + 1)")
     title_src = F.when(F.col("ns_id").isNotNull(), rest).otherwise(F.col("target"))
-    links = resolved.select(
-        "page_id",
+    return resolved.select(
+        *keys,
+        "inner",
+        "target",
         F.coalesce(F.col("ns_id"), F.lit(0)).cast("int").alias("target_namespace"),
         link_title(title_src).alias("target_title"),
-    ).where(F.length("target_title") > 0)
-    return links.groupBy("page_id", "target_namespace", "target_title").agg(
+    )
+
+
+def wikitext_links(articles: DataFrame, namespaces: DataFrame) -> DataFrame:
+    """Written links of each page's current revision, counted per (page, namespace, title)."""
+    links = parsed_links(latest_revisions(articles).select("page_id", "wikitext"), namespaces)
+    return links.where(F.length("target_title") > 0).groupBy("page_id", "target_namespace", "target_title").agg(
         F.count(F.lit(1)).alias("n_occurrences")
     )
 
@@ -150,27 +158,36 @@ def near_miss_titles(page: DataFrame, linktarget: DataFrame, redirect: DataFrame
 
 
 # Reference SQL (DuckDB).
-_CURRENT_TEXT = """
-WITH a AS (SELECT DISTINCT * FROM articles),
-cur AS (SELECT * FROM a WHERE rev_id = (SELECT MAX(rev_id) FROM a b WHERE b.page_id = a.page_id)),
-raw AS (SELECT page_id, unnest(regexp_extract_all(wikitext, '\\[\\[([^\\[\\]]+)\\]\\]', 1)) AS inner_text FROM cur),
-tgt AS (SELECT page_id, split_part(split_part(inner_text, '|', 1), '#', 1) AS target FROM raw),
+def parsed_links_sql(texts: str, key: str) -> str:
+    """Table expressions that end in ``W (key, inner_text, target, target_namespace, target_title)``, from ``texts``."""
+    return f"""
+raw AS (SELECT {key}, unnest(regexp_extract_all(wikitext, '\\[\\[([^\\[\\]]+)\\]\\]', 1)) AS inner_text FROM {texts}),
+tgt AS (SELECT *, split_part(split_part(inner_text, '|', 1), '#', 1) AS target FROM raw),
 ns AS (SELECT ns_id, lower(replace(ns_name, '_', ' ')) AS k FROM namespaces),
 res AS (
-  SELECT t.page_id, n.ns_id,
+  SELECT t.*, n.ns_id,
     CASE WHEN n.ns_id IS NOT NULL THEN substr(t.target, strpos(t.target, ':') + 1) ELSE t.target END AS title_src
   FROM tgt t LEFT JOIN ns n
     ON strpos(t.target, ':') > 0 AND lower(replace(split_part(t.target, ':', 1), '_', ' ')) = n.k),
-cln AS (SELECT page_id, COALESCE(ns_id, 0) AS target_namespace,
-          regexp_replace(replace(title_src, ' ', '_'), '^_+|_+$', '', 'g') AS t FROM res),
+cln AS (SELECT *, regexp_replace(replace(title_src, ' ', '_'), '^_+|_+$', '', 'g') AS t FROM res),
 W AS (
-  SELECT page_id, target_namespace, upper(substr(t, 1, 1)) || substr(t, 2) AS target_title
-  FROM cln WHERE length(t) > 0)
+  SELECT {key}, inner_text, target, COALESCE(ns_id, 0) AS target_namespace,
+    upper(substr(t, 1, 1)) || substr(t, 2) AS target_title
+  FROM cln)
+"""
+
+
+CURRENT_TEXTS_SQL = """
+a AS (SELECT DISTINCT * FROM articles),
+cur AS (SELECT * FROM a WHERE rev_id = (SELECT MAX(rev_id) FROM a b WHERE b.page_id = a.page_id))"""
+
+_CURRENT_TEXT = f"""
+WITH {CURRENT_TEXTS_SQL}, {parsed_links_sql("cur", "page_id")}
 """
 
 WIKITEXT_LINKS_SQL = _CURRENT_TEXT + """
 SELECT page_id, target_namespace, target_title, COUNT(*) AS n_occurrences
-FROM W GROUP BY 1, 2, 3"""
+FROM W WHERE length(target_title) > 0 GROUP BY 1, 2, 3"""
 
 WIKITEXT_LINKS_MISSING_FROM_PAGELINKS_SQL = _CURRENT_TEXT + """
 SELECT DISTINCT w.page_id, w.target_namespace, w.target_title,
@@ -178,7 +195,7 @@ SELECT DISTINCT w.page_id, w.target_namespace, w.target_title,
                         AND l.lt_title = w.target_title) THEN 'no_linktarget'
        ELSE 'no_pagelink' END AS reason
 FROM W w
-WHERE NOT EXISTS (
+WHERE length(w.target_title) > 0 AND NOT EXISTS (
   SELECT 1 FROM linktarget l JOIN pagelinks pl ON pl.pl_target_id = l.lt_id
   WHERE l.lt_namespace = w.target_namespace AND l.lt_title = w.target_title
     AND pl.pl_from = w.page_id)"""

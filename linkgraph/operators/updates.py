@@ -106,6 +106,19 @@ def validate_link_updates(updates: DataFrame) -> DataFrame:
     return dup.unionByName(bad).unionByName(notarget).drop("_copy")
 
 
+def rejected_messages(updates: DataFrame) -> DataFrame:
+    """Every message that is not usable, once, with its ``reasons``; all copies but the first are ``duplicate``."""
+    copy = F.row_number().over(Window.partitionBy("update_id").orderBy("ingest_time"))
+    reasons = F.when(F.col("_copy") > 1, F.array(F.lit("duplicate"))).otherwise(
+        F.array_compact(F.array(
+            F.when(normalised_action(F.col("action")).isNull(), "bad_action"),
+            F.when(F.col("pl_target_id").isNull(), "no_target_id"),
+            F.when(F.col("pl_from").isNull(), "no_source"),
+        ))
+    )
+    return updates.withColumn("_copy", copy).withColumn("reasons", reasons).drop("_copy").where(F.size("reasons") > 0)
+
+
 def rejection_counts(rejected: DataFrame) -> DataFrame:
     """Rejected messages counted per reason."""
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("n_messages"))

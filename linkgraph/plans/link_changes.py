@@ -27,7 +27,12 @@ def mutual_pairs_after_updates(tables: LinkTables, updates: DataFrame) -> DataFr
 
 
 def mutual_pairs_changes(tables: LinkTables, updates: DataFrame) -> DataFrame:
-    """Pairs that became mutual (``gained``) or stopped being mutual (``lost``).
+    """Pairs that became mutual (``gained``) or stopped being mutual (``lost``) by ``updates``."""
+    return changed_mutual_pairs(tables, apply_link_updates(tables.pagelinks, updates))
+
+
+def changed_mutual_pairs(tables: LinkTables, links_after: DataFrame) -> DataFrame:
+    """Pairs that are mutual in only one of the given link table (``lost``) and ``links_after`` (``gained``).
 
     The links before and after the changes are tagged and joined with the
     resolved link targets together, then one aggregate per unordered pair
@@ -36,7 +41,7 @@ def mutual_pairs_changes(tables: LinkTables, updates: DataFrame) -> DataFrame:
     """
     rt = resolved_target_pages(tables.linktarget, tables.page, tables.redirect)
     before = tables.pagelinks.select("pl_from", "pl_target_id", F.lit(0).alias("v"))
-    after = apply_link_updates(tables.pagelinks, updates).select("pl_from", "pl_target_id", F.lit(1).alias("v"))
+    after = links_after.select("pl_from", "pl_target_id", F.lit(1).alias("v"))
     joined = join_links_to_targets(before.unionByName(after), rt, keep=("v",))
     edges = joined.select(
         F.col("pl_from").alias("s"), F.col("final_id").alias("t"), "v"

@@ -8,7 +8,10 @@ import pytest
 
 from linkgraph import jobs
 from linkgraph.operators import (
+    article_links,
+    history,
     link_reports,
+    mentions,
     quality,
     redirects,
     resolve,
@@ -18,7 +21,7 @@ from linkgraph.operators import (
     updates,
     validation,
 )
-from linkgraph.plans import link_changes, page_pairs
+from linkgraph.plans import link_changes, page_pairs, weekly_refresh
 from support import assert_matches_sql
 
 CASES = {
@@ -74,6 +77,12 @@ CASES = {
     "wikitext_links": text.WIKITEXT_LINKS_SQL,
     "wikitext_links_missing_from_pagelinks": text.WIKITEXT_LINKS_MISSING_FROM_PAGELINKS_SQL,
     "near_miss_titles": text.NEAR_MISS_TITLES_SQL,
+    "revision_link_changes": article_links.REVISION_LINK_CHANGES_SQL,
+    "broken_section_links": article_links.BROKEN_SECTION_LINKS_SQL,
+    "link_label_dictionary": article_links.LINK_LABEL_DICTIONARY_SQL,
+    "title_mentions": mentions.TITLE_MENTIONS_SQL,
+    "link_history": history.LINK_HISTORY_SQL,
+    "weekly_link_refresh": weekly_refresh.WEEKLY_LINK_REFRESH_SQL,
     "validate_link_tables": validation.VALIDATE_LINK_TABLES_SQL,
     "named_views": resolve.REDIRECT_MAP_SQL,
     "persisted_stage": page_pairs.PERSISTED_STAGE_SQL,
