@@ -68,7 +68,7 @@ class _Tree(HTMLParser):
             if tag == "body" or self.hidden == ["head"] and tag not in HEAD_EMPTY | {"head", "html"}:
                 self.hidden.clear()
         if self.hidden:
-            if tag == self.hidden[-1] != "head":
+            if tag not in EMPTY and self.hidden != ["head"]:
                 self.hidden.append(tag)
             return
         if tag in EMPTY:
@@ -94,12 +94,15 @@ class _Tree(HTMLParser):
         self.runs.append((self.open[-1], []))
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.pop()
-            elif tag == self.hidden[0] == "head":
-                self.hidden.clear()
+        if tag in self.hidden:
+            while self.hidden.pop() != tag:
+                pass
             return
+        if self.hidden:
+            # The end tag of an element around it ends a hidden element that was left open.
+            if not (tag == "a" and self.links) and all(self.nodes[i].tag != tag for i in self.open):
+                return
+            self.hidden.clear()
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
             return

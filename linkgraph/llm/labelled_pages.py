@@ -55,6 +55,11 @@ class _Writer:
             return f"<figure{mark}><img src=x><figcaption{mark}>{self.words(2, 15)}</figcaption></figure>"
         return f"<div{mark}>{self.words(1, 60)}</div>"
 
+    def short_blocks(self) -> list[str]:
+        """Up to several hundred blocks of a few words, as in transcripts, poems and lists of facts."""
+        tag, most = self.rnd.choice(["p", "p", "p", "div", "h4"]), self.rnd.choice([1, 3, 8])
+        return [f"<{tag} data-main>{self.words(1, most)}</{tag}>" for _ in range(int(10 ** self.rnd.uniform(1, 2.6)))]
+
     def side_part(self, kind: str) -> str:
         rnd = self.rnd
         plain = kind not in SIDE_TAGS or rnd.random() < 0.5
@@ -75,6 +80,9 @@ class _Writer:
         tag = rnd.choice(["article", "article", "main", "div", "section"])
         name = self.name(MAIN_NAMES) if tag in ("div", "section") or rnd.random() < 0.3 else ""
         blocks = [f"<h1 data-main>{self.words(2, 12)}</h1>"] * (rnd.random() < 0.8) + [self.main_block() for _ in range(rnd.randint(1, 12))]
+        if rnd.random() < 0.2:
+            at = rnd.randint(1, len(blocks))
+            blocks[at:at] = self.short_blocks()
         for kind in ("advert", "share", "sidebar", "form", "comments"):
             if rnd.random() < 0.15:
                 blocks.insert(rnd.randint(1, len(blocks)), self.side_part(kind))

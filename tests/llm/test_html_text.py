@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import re
 
 from linkgraph.llm.html_text import _Tree, main_texts, train
@@ -43,3 +44,34 @@ def test_pages_without_the_end_tag_of_their_head():
     pages = [f"{head}<body>{rest}", f"{head}\n{rest}", f"{head}<noscript><body>{rest}", f"{head}<title>open</head><body>{rest}"]
     assert model.texts(pages) == closed * len(pages)
     assert "".join(t for _, run in _Tree(f"{head}Bare words").runs for t in run) == "Bare words"
+
+
+def _article_text(page: str) -> str:
+    """Text of the article of a page that has one and in it only headings, paragraphs, bold text and line breaks."""
+    article = re.search(r"(?s)<article>(.*)</article>", page)[1]
+    return " ".join(html.unescape(re.sub(r"</?b>", "", re.sub(r"</?(?:p|h1|br)>", " ", article))).split())
+
+
+def test_pages_of_a_table_keep_their_articles(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/sf0.1/pages.parquet")
+    got = {r.page_id: r.text for r in main_texts(pages.select("page_id", "html")).collect()}
+    want = {r.page_id: _article_text(r.html) for r in pages.collect()}
+    assert all(got.values()) and sum(got[i] == text for i, text in want.items()) > 0.99 * len(want)
+
+
+def test_articles_of_many_short_blocks():
+    model = train(invented_pages(200), steps=120)
+    for n in (1, 10, 50, 2000):
+        page = "<nav><ul><li><a href=/>Home</a></ul></nav><article><h1>Title</h1>" + "<p>A short one.</p>" * n + "</article>"
+        assert model.texts([page]) == ["Title" + " A short one." * n]
+
+
+def test_hidden_elements_without_an_end_tag():
+    def shown(page: str) -> str:
+        return " ".join("".join(t for _, run in _Tree(page).runs for t in run).split())
+
+    for tag in ("video", "svg", "button", "iframe", "object"):
+        assert shown(f"<div><{tag} src=x></div><p>Seen</p>") == "Seen"
+        assert shown(f"<div><{tag}><div>not <b>this</b></div> or this</{tag}> Seen</div>") == "Seen"
+    assert shown("<a href=x><svg><path></a> Seen <select><option>a<option>b</select>too") == "Seen too"
+    assert shown("<button><button>x</button>y</button></i>Seen") == "Seen"
