@@ -1,17 +1,16 @@
 """Toxicity scores from compression lengths.
 
-Zstandard dictionaries are made from labelled documents.  The ordinary one is trained on ordinary text.
-A toxic one holds the same and, in place of a filler of equal length, strings that toxic documents
-have and ordinary ones lack; there is one for short and one for long strings.  A text is cut into windows of a few words and every window is
-compressed with each.  A window that comes out shorter with a toxic dictionary holds such
-strings.  How many windows gain how many bytes is turned into a probability by a logistic
-regression on the labelled documents.
+Zstandard trains two dictionaries, one on ordinary text and one on those words of toxic texts that ordinary
+texts have much less often.  A text is cut into windows of a few words.  Every window is compressed with the ordinary
+dictionary alone and with both; what the toxic one saves tells how much of it the window holds.  How many windows save
+how many bytes is turned into a probability by a logistic regression on the labelled documents, which thus sets the thresholds.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -19,84 +18,92 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkgraph.llm.bytes import rolling_hash
-
 WINDOW_WORDS = 8
 #: Rows of each label that the model learns from, at most.
 TOXIC_ROWS, ORDINARY_ROWS = 2000, 5000
-#: Bytes of ordinary text in both dictionaries, and gains in bytes that are counted apart.
-ORDINARY_BYTES, GAINS = 1024, 6
-#: Strings among which the telling ones are picked, the most frequent.
-CANDIDATES = 20_000
-_SEPARATOR = b"\0"
+#: Bytes of ordinary text in both dictionaries, and savings in bytes that are counted apart.
+ORDINARY_BYTES, GAINS = 2048, 10
+FALSE_ALARMS = 0.005
+#: Lengths from which a string of a window counts as found in a dictionary.
+MATCHES = (5, 7)
+#: Bytes of a word's beginning, with the space before it, that may tell toxic texts from ordinary ones.
+WIDTHS = range(6, 12)
+#: Telling beginnings are in this share of toxic texts, and so many times as frequent there, by words and by texts.
+LEAST_SHARE, MORE_WORDS, MORE_TEXTS = 0.03, 8, 4
+#: Zstandard stores a window as it is if little can be saved.  Spaces around it, which always save something, prevent that.
+_BEFORE, _AFTER = b" " * 25, b" " * 17
+#: What a trained dictionary has before its content: the first offsets 1, 4 and 8.
+_HEAD_END = b"\1\0\0\0\4\0\0\0\x08\0\0\0"
 
 
 def windows(text: bytes) -> list[bytes]:
     """The whole text in runs of ``WINDOW_WORDS`` words, in lower case."""
     words = text.lower().split()
-    return [b" %b " % b" ".join(words[i : i + WINDOW_WORDS]) for i in range(0, len(words), WINDOW_WORDS)]
-
-
-class _Shares:
-    """In which share of some texts each string of ``width`` bytes occurs."""
+    return [_BEFORE + b" ".join(words[i : i + WINDOW_WORDS]) + _AFTER for i in range(0, len(words), WINDOW_WORDS)]
+
+
+def _beginnings(word: bytes) -> list[bytes]:
+    whole = b" %b " % word
+    return [whole[:w] for w in WIDTHS if w <= len(whole)]
+
+
+def _frequent(texts: list[bytes]) -> set[bytes]:
+    """Beginnings of words in a share of ``LEAST_SHARE`` of the texts or more, found width by width."""
+    out: set[bytes] = set()
+    for width in WIDTHS:
+        found: Counter[bytes] = Counter()
+        for text in texts:
+            whole = (b" %b " % w for w in set(text.split()) if len(w) + 2 >= width)
+            found.update({s[:width] for s in whole if width == WIDTHS[0] or s[: width - 1] in out})
+        out |= {s for s, count in found.items() if count >= max(5, LEAST_SHARE * len(texts))}
+    return out
+
+
+def _count(texts: list[bytes], known: set[bytes]) -> tuple[Counter[bytes], Counter[bytes], int]:
+    """How many words and how many texts have each of the ``known`` beginnings, and the number of words."""
+    in_words, in_texts, n = Counter(), Counter(), 0
+    for text in texts:
+        own: Counter[bytes] = Counter()
+        for word, times in Counter(text.split()).items():
+            n += times
+            for start in _beginnings(word):
+                if start not in known:
+                    break
+                own[start] += times
+        in_words.update(own)
+        in_texts.update(own.keys())
+    return in_words, in_texts, n
 
-    def __init__(self, texts: list[bytes], width: int):
-        found = [np.unique(rolling_hash(np.frombuffer(t, np.uint8), width)) for t in texts]
-        self.width, self.n = width, max(1, len(texts))
-        self.strings, self.texts = np.unique(np.concatenate([np.zeros(1, np.uint64), *found]), return_counts=True)
 
-    def of(self, strings: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.strings, strings), len(self.strings) - 1)
-        return np.where(self.strings[at] == strings, self.texts[at], 0) / self.n
+def telling_words(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
+    """The words of toxic texts that begin as ordinary ones seldom do, each as the beginning that saves most, repeats included."""
+    often = _frequent(toxic)
+    words, texts, n = _count(toxic, often)
+    other_words, other_texts, m = _count(ordinary, often)
+    telling = {
+        s for s in often
+        if words[s] * m > MORE_WORDS * (other_words[s] + 1) * n and texts[s] * len(ordinary) > MORE_TEXTS * (other_texts[s] + 1) * len(toxic)
+    }
+    found = ([s for s in _beginnings(w) if s in telling] for text in toxic for w in text.split())
+    return [max(starts, key=lambda s: words[s] * len(s)) for starts in found if starts]
 
 
-def telling_strings(toxic: list[bytes], ordinary: list[bytes], width: int) -> list[bytes]:
-    """Strings that many toxic texts have and ordinary ones lack, the most frequent first.
+def trained_dictionary(samples: list[bytes]) -> bytes:
+    """Strings of all ``samples``, chosen by zstandard.
 
-    Strings of ``width`` bytes that are at least 20 times as frequent in toxic texts are picked until three
-    of them, where there are so many, are in every toxic text; then each grows to the string that it
-    is usually part of.
+    It leaves out what it finds too seldom, so it is trained again on what is missing, until nothing is.
     """
-    in_toxic, in_ordinary = _Shares(toxic, width), _Shares(ordinary, width)
-    least = max(5, 0.005 * len(toxic))
-    shares = in_toxic.texts / in_toxic.n
-    apart = (in_toxic.texts >= least) & (shares > 20 * (in_ordinary.of(in_toxic.strings) + 1 / in_ordinary.n))
-    known = in_toxic.strings[apart]
-    known = known[np.argsort(-in_toxic.texts[apart], kind="stable")[:CANDIDATES]]
-    holds = np.zeros((len(toxic), len(known)), bool)
-    for i, text in enumerate(toxic):
-        holds[i] = np.isin(known, rolling_hash(np.frombuffer(text, np.uint8), width))
-    missing, picked = np.full(len(toxic), 3), []
-    while (gain := holds[missing > 0].sum(axis=0)).max(initial=0) >= least:
-        picked.append(best := int(gain.argmax()))
-        missing -= holds[:, best]
-        holds[:, best] = False
-    data = np.frombuffer(_SEPARATOR.join(toxic), np.uint8)
-    starts = rolling_hash(data, width)
-    grown: list[bytes] = []
-    for string in known[picked]:
-        at = np.flatnonzero(starts == string)
-        first, last = 0, width
-        for step in (1, -1):
-            while last - first < 24:
-                beside = data[np.clip(at + (last if step > 0 else first - 1), 0, len(data) - 1)]
-                if np.bincount(beside).max() < 0.8 * len(at):
-                    break
-                first, last = (first, last + 1) if step > 0 else (first - 1, last)
-        usual = bytes(np.bincount(data[np.clip(at + i, 0, len(data) - 1)]).argmax() for i in range(first, last))
-        if _SEPARATOR not in usual and usual not in grown:
-            grown.append(usual)
-    return grown
-
-
-def rare_parts(strings: list[bytes], ordinary: list[bytes]) -> list[bytes]:
-    """What is left of the strings when all four-byte strings that ordinary texts have too are cut out."""
-    common, parts = _Shares(ordinary, 4), []
-    for string in strings:
-        rare = common.of(rolling_hash(np.frombuffer(string, np.uint8), 4)) <= 0.004
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], rare, [0]])))
-        parts += [string[i : j + 3] for i, j in zip(edges[::2], edges[1::2], strict=True)]
-    return list(dict.fromkeys(parts))
+    out, missing = b"", samples
+    while missing:
+        try:
+            trained = zstandard.train_dictionary(600, missing, k=16, d=6).as_bytes().split(_HEAD_END, 1)[-1]
+        except zstandard.ZstdError:  # too little to train on
+            trained = b""
+        rest = [s for s in missing if s not in trained]
+        if len(rest) == len(missing):
+            trained, rest = b"".join(dict.fromkeys(missing)), []
+        out, missing = trained + out, rest
+    return out
 
 
 @dataclass
@@ -104,9 +111,8 @@ class ToxicityModel:
     """What the workers need to score texts."""
 
     ordinary: bytes
-    #: Toxic dictionaries, each with the length from which a match counts.
-    toxic: list[tuple[bytes, int]]
-    weights: np.ndarray
+    toxic: bytes
+    weights: np.ndarray = field(default_factory=lambda: np.zeros(2 + GAINS * len(MATCHES)))
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in vars(self).items() if k != "compressors"}
@@ -122,11 +128,11 @@ class ToxicityModel:
         return zstandard.ZstdCompressor(dict_data=words, compression_params=settings)
 
     def gains(self, parts: list[bytes]) -> list[np.ndarray]:
-        """Bytes by which each window is shorter with each toxic dictionary than with the ordinary one."""
+        """Bytes that the toxic dictionary saves in each window, for each of ``MATCHES``."""
         if not hasattr(self, "compressors"):
+            # A filler of equal length keeps the distances to the ordinary text alike.
             self.compressors = [
-                [self._compressor(self.ordinary + x, least) for x in (b"\x01" * len(strings), strings)]
-                for strings, least in self.toxic
+                [self._compressor(self.ordinary + x, least) for x in (b"\1" * len(self.toxic), self.toxic)] for least in MATCHES
             ]
         lengths = [
             [np.fromiter(map(len, c.multi_compress_to_buffer(parts)), np.int64, len(parts)) for c in pair]
@@ -136,7 +142,7 @@ class ToxicityModel:
 
     def features(self, texts: list[bytes]) -> np.ndarray:
         """For each text: 1, log of its windows, and log counts of windows with a gain of 1, 2, ... bytes."""
-        out = np.zeros((len(texts), 2 + GAINS * len(self.toxic)))
+        out = np.zeros((len(texts), 2 + GAINS * len(MATCHES)))
         parts, owner = [], []
         for i, text in enumerate(texts):
             own = windows(text)
@@ -179,18 +185,17 @@ def train(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
     toxic, ordinary = ([t.lower() for t in dict.fromkeys(texts)] for texts in (toxic, ordinary))
     samples = [w for t in ordinary for w in windows(t)]
     try:
-        usual = zstandard.train_dictionary(16 * ORDINARY_BYTES, samples).as_bytes()
+        usual = zstandard.train_dictionary(8 * ORDINARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too little text to train on
         usual = b"".join(samples)
-    dictionaries = []
-    if toxic and ordinary:
-        short, long = telling_strings(toxic, ordinary, 5), telling_strings(toxic, ordinary, 8)
-        for strings, least in ((rare_parts(short, ordinary), 4), (long, 7)):
-            dictionaries.append((b"".join(s + _SEPARATOR for s in reversed(strings)) or _SEPARATOR, least))
-    model = ToxicityModel(usual[-ORDINARY_BYTES:] or _SEPARATOR * 8, dictionaries, np.zeros(2 + GAINS * len(dictionaries)))
+    model = ToxicityModel(usual[-ORDINARY_BYTES:] or b" " * 8, trained_dictionary(telling_words(toxic, ordinary)) or b" " * 8)
     labels = np.array([1.0] * len(toxic) + [0.0] * len(ordinary))
     if len(labels):
-        model.weights = _logistic(model.features(toxic + ordinary), labels)
+        features = model.features(toxic + ordinary)
+        model.weights = _logistic(features, labels)
+        if toxic and ordinary:
+            # A score of 0.5 is where all but a share of FALSE_ALARMS of the ordinary texts are below, or a stricter one.
+            model.weights[0] -= max(0.0, float(np.quantile(features[len(toxic) :] @ model.weights, 1 - FALSE_ALARMS)))
     return model
 
 
@@ -204,12 +209,14 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; null is no label).  Held-out rows are not used.
     """
-    texts: dict[int, list[bytes]] = {}
+    chosen = []
     for label, rows in ((1, TOXIC_ROWS), (0, ORDINARY_ROWS)):
         some = labels.where((F.col("toxic") == label) & ~held_out()).select("doc_id").distinct()
-        some = some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-        found = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(some), "doc_id")
-        texts[label] = [bytes(r.text or b"") for r in found.orderBy("doc_id").toLocalIterator()]
+        chosen.append(some.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).withColumn("toxic", F.lit(label)))
+    found = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    texts: dict[int, list[bytes]] = {1: [], 0: []}
+    for row in sorted(found.collect(), key=lambda r: (r.doc_id, r.text or b"")):
+        texts[row.toxic].append(bytes(row.text or b""))
     return train(texts[1], texts[0])
 
 
