@@ -17,6 +17,7 @@ from linkgraph.operators import (
     history,
     link_reports,
     mentions,
+    publishing,
     quality,
     redirects,
     revisions,
@@ -28,7 +29,7 @@ from linkgraph.operators import (
 from linkgraph.operators import pairs as pair_ops
 from linkgraph.operators import resolve
 from linkgraph.plans import graph_metrics, learned, link_changes, page_pairs, weekly_refresh
-from linkgraph.session import scratch_path
+from linkgraph.session import scratch_path, stored
 from linkgraph.sources import dumps
 from linkgraph.sources import tables as src
 from linkgraph.sources.sinks import write_parquet
@@ -406,6 +407,31 @@ def title_mentions(spark: SparkSession, root: str) -> DataFrame:
     return mentions.title_mentions(_read(spark, root, "articles"), _tables(spark, root))
 
 
+# --- tables for use outside the graph -------------------------------------------
+
+
+def title_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most linked pages for everything a reader may have typed of a title."""
+    return publishing.title_suggestions(_tables(spark, root))
+
+
+def disambiguation_link_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Links to disambiguation pages, with the page that was probably meant."""
+    return publishing.disambiguation_link_repairs(_tables(spark, root))
+
+
+def link_graph_export(spark: SparkSession, root: str) -> DataFrame:
+    """The link graph with gapless vertex numbers and sorted neighbour lists."""
+    return publishing.link_graph_export(_tables(spark, root))
+
+
+def run_link_graph_export(spark: SparkSession, root: str, graph_dir: str) -> DataFrame:
+    """Write the link graph as text files with its page ids beside them; return it as a table."""
+    graph = stored(link_graph_export(spark, root), "graph")
+    publishing.write_graph_files(graph, graph_dir)
+    return graph
+
+
 # --- whole-graph measures -----------------------------------------------------
 
 

@@ -31,7 +31,7 @@ def _cut(df: DataFrame) -> DataFrame:
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    """Checkpoint a static input that every round reads; its partitioning is kept."""
+    """Checkpoint a static input that every round reads."""
     return checkpointed(df)
 
 
@@ -271,7 +271,8 @@ def hits(
     Vertices are the ids on ``edges`` (distinct, no self-edges or NULLs).
     Scaling does not change the direction of the iterates, so the vectors are
     rescaled once per block of ``block`` rounds; the loop stops when neither
-    moves by more than ``tol`` between blocks (or after ``max_rounds``).
+    moves by more than ``tol`` between blocks.  Scores that still move after
+    ``max_rounds`` raise an error rather than being returned.
     """
     e = _keep(edges.select(F.col(src).alias("s"), F.col(dst).alias("t")).repartition("s"))
     verts = _cut(e.select(F.explode(F.array("s", "t")).alias("page_id")).distinct())
@@ -302,8 +303,10 @@ def hits(
         ).agg(F.max(F.greatest(F.abs(F.col("h") - F.col("ph")), F.abs(F.col("a") - F.col("pa"))))).collect()[0][0]
         hub = scaled.select("page_id", "h")
         auth = scaled.select("page_id", "a")
-        if delta is None or delta < tol or rounds >= max_rounds:
+        if delta is None or delta < tol:
             break
+        if rounds >= max_rounds:
+            raise RuntimeError(f"hub and authority scores still move by {delta} after {rounds} rounds")
     return scaled.select("page_id", F.col("h").alias("hub"), F.col("a").alias("authority"))
 
 

@@ -14,8 +14,8 @@ Relations built here (names used throughout the package):
 
 Plan shape.  ``pagelinks`` is by far the largest input and is heavily skewed on
 its target id, so every composite here touches it exactly once, through one
-equi-join on the target id (:func:`join_links_to_targets`, which joins the
-rows of the few hot targets map-side).  Everything else (title matching, redirect
+equi-join on the target id (:func:`join_links_to_targets`), whose hot
+partitions adaptive execution splits.  Everything else (title matching, redirect
 resolution, de-duplication of link-target copies) happens on the link-target
 side, which is an order of magnitude smaller, before that join.
 """

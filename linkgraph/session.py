@@ -79,7 +79,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def checkpointed(df):
-    """Reliable checkpoint of ``df`` into the shared checkpoint folder (lineage cut, partitioning kept)."""
+    """Reliable checkpoint of ``df`` into the shared checkpoint folder (lineage cut)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 

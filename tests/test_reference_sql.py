@@ -12,6 +12,7 @@ from linkgraph.operators import (
     history,
     link_reports,
     mentions,
+    publishing,
     quality,
     redirects,
     resolve,
@@ -83,6 +84,9 @@ CASES = {
     "title_mentions": mentions.TITLE_MENTIONS_SQL,
     "link_history": history.LINK_HISTORY_SQL,
     "weekly_link_refresh": weekly_refresh.WEEKLY_LINK_REFRESH_SQL,
+    "title_suggestions": publishing.TITLE_SUGGESTIONS_SQL,
+    "disambiguation_link_repairs": publishing.DISAMBIGUATION_LINK_REPAIRS_SQL,
+    "link_graph_export": publishing.LINK_GRAPH_EXPORT_SQL,
     "validate_link_tables": validation.VALIDATE_LINK_TABLES_SQL,
     "named_views": resolve.REDIRECT_MAP_SQL,
     "persisted_stage": page_pairs.PERSISTED_STAGE_SQL,
