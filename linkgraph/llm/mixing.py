@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkgraph.llm.columns import free_name
 from linkgraph.session import stored
 
 #: Slices of a source's random order; each is added up on its own.
@@ -137,4 +138,5 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     plan = mixing_plan(sizes, weights, share, most).select("source", F.col("copies").alias("n"), "last_place")
     times = F.col("m.n") + (_place("d.doc_id") <= F.col("m.last_place")).cast("long")
     mixed = docs.alias("d").join(plan.alias("m"), F.col("d.source").eqNullSafe(F.col("m.source")))
-    return mixed.select("d.*", F.explode(F.array_repeat(F.lit(1), times.cast("int"))).alias("_copy")).drop("_copy")
+    copy = free_name(docs, "_copy")
+    return mixed.select("d.*", F.explode(F.array_repeat(F.lit(1), times.cast("int"))).alias(copy)).drop(copy)

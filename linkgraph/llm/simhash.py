@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkgraph.llm.columns import free_name
 from linkgraph.llm.groups import LocalGroups, smallest_linked_id
 from linkgraph.session import checkpointed, stored
 
@@ -181,8 +182,9 @@ def first_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int =
     ids in different groups are judged separately.
     """
     # Ids may be null or repeated, so rows are told apart by a key that is written with them.
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
-    groups = simhash_groups(rows, shingle_words, max_bits, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
-    by_id = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    first = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(by_id).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
+    row = free_name(docs, "_row")
+    rows = stored(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    groups = simhash_groups(rows, shingle_words, max_bits, doc_id=row).select(F.col("doc_id").alias(row), "component_id")
+    by_id = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)
+    first = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(F.min(by_id).alias("first"))
+    return rows.join(first.select(f"first.{row}"), row, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])

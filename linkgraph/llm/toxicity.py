@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkgraph.llm.columns import free_name
+
 WINDOW_WORDS = 8
 #: Rows of each label that the model learns from, at most.
 TOXIC_ROWS, ORDINARY_ROWS = 2000, 5000
@@ -220,15 +222,15 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return train(texts[1], texts[0])
 
 
-def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with ``score``, the probability that a text is toxic, from 0 to 1.
+def toxicity_scores(docs: DataFrame, model: ToxicityModel, score: str = "score") -> DataFrame:
+    """``docs`` with the column ``score``, the probability that a text is toxic, from 0 to 1.
 
     Scores depend on the text alone; null counts as empty, and empty texts get a score too.  Every row
-    and column is kept; a column named ``score`` is replaced.
+    and column is kept; a column of that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    rest = [c for c in docs.columns if c != "score"]
-    rows = docs.select(*[F.col(f"`{c}`") for c in rest], F.col("text").cast("binary").alias("score"))
+    rest = [c for c in docs.columns if c != score]
+    rows = docs.select(*[F.col(f"`{c}`") for c in rest], F.col("text").cast("binary").alias(score))
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -236,9 +238,11 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(shared.value.scores(texts))], batch.schema.names)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema[:-1])
-    return rows.mapInArrow(of_batches, f"{schema}, score double")
+    return rows.mapInArrow(of_batches, f"{schema}, `{score}` double")
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that are more likely toxic than not."""
-    return toxicity_scores(docs, train_on_labels(docs, labels)).where("score < 0.5").select(*[F.col(f"`{c}`") for c in docs.columns])
+    score = free_name(docs, "score")
+    scored = toxicity_scores(docs, train_on_labels(docs, labels), score)
+    return scored.where(F.col(score) < 0.5).select(*[F.col(f"`{c}`") for c in docs.columns])
