@@ -272,13 +272,13 @@ def page_latest_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_link_updates(spark: SparkSession, root: str) -> DataFrame:
-    """The link table after merging the week of link changes."""
-    return updates.apply_link_updates(_read(spark, root, "pagelinks"), _read(spark, root, "link_updates"))
+    """The link table after merging the week of link changes into a new link store."""
+    return run_apply_link_updates(spark, root, scratch_path(spark, "link-store"))
 
 
 def validate_link_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Link-change messages that cannot be applied, counted by reason."""
-    return updates.rejection_counts(updates.validate_link_updates(_read(spark, root, "link_updates")))
+    """Link-change messages that cannot be applied, counted by reason and set aside in a new folder."""
+    return run_validate_link_updates(spark, root, scratch_path(spark, "rejected-messages"))
 
 
 def late_link_updates(spark: SparkSession, root: str) -> DataFrame:
@@ -481,9 +481,8 @@ def redirect_cycles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_link_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Failing rows of the four link tables, counted per table and rule."""
-    flagged = validation.validate_link_tables(_tables(spark, root), _read(spark, root, "namespaces"))
-    return validation.failure_counts(flagged)
+    """Failing rows of the four link tables, counted per table and rule; they and the others go to new folders."""
+    return run_validate_link_tables(spark, root, scratch_path(spark, "failing-rows"), scratch_path(spark, "clean-tables"))
 
 
 def run_validate_link_updates(spark: SparkSession, root: str, quarantine_dir: str) -> DataFrame:
