@@ -244,18 +244,17 @@ def page_rank(
     x = _cut(v.select("page_id", F.lit(1.0 / n).alias("x")))
     base = (1.0 - damping) / n
     while True:
-        prev = cur = x
-        for _ in range(block):
+        cur = x
+        for r in range(block):
             contrib = w.join(cur.select(F.col("page_id").alias("s"), "x"), "s").groupBy(
                 F.col("t").alias("page_id")
             ).agg(F.sum(F.col("x") * F.col("w")).alias("c"))
-            prev, cur = cur, v.join(contrib, "page_id", "left").select(
-                "page_id", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("x")
+            last = [F.col("x").alias("p")] if r == block - 1 else []  # the value before the last round, to see how far it moved
+            cur = (cur if last else v).join(contrib, "page_id", "left").select(
+                "page_id", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("x"), *last
             )
         x = _cut(cur)
-        delta = x.join(prev.withColumnRenamed("x", "p"), "page_id").agg(
-            F.max(F.abs(F.col("x") - F.col("p")) / F.col("x"))
-        ).collect()[0][0]
+        delta = x.agg(F.max(F.abs(F.col("x") - F.col("p")) / F.col("x"))).collect()[0][0]
         if delta is None or delta < tol:
             break
     total = x.agg(F.sum("x")).collect()[0][0]
