@@ -470,6 +470,11 @@ def mutual_triangles(spark: SparkSession, root: str) -> DataFrame:
     return graph_metrics.mutual_triangles(_tables(spark, root))
 
 
+def mutual_cliques(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of pages that all link to each other, as large as they get: topics for navigation boxes and reading lists."""
+    return graph_metrics.mutual_cliques(_tables(spark, root))
+
+
 def redirect_closure(spark: SparkSession, root: str) -> DataFrame:
     """Redirect chains followed to their final page, with loops detected."""
     return graph_metrics.redirect_closure(_tables(spark, root))

@@ -338,8 +338,8 @@ def core_numbers(edges: DataFrame, a: str = "page_a", b: str = "page_b") -> Data
     return est.select(F.col("id").alias("page_id"), F.col("k").cast("int").alias("core_number"))
 
 
-def triangle_counts(edges: DataFrame, a: str = "page_a", b: str = "page_b") -> DataFrame:
-    """Triangles through each vertex of an undirected graph (vertices in none are omitted).
+def triangles(edges: DataFrame, a: str = "page_a", b: str = "page_b") -> DataFrame:
+    """(``x``, ``y``, ``z``) for each triangle of an undirected graph, in ascending order of (degree, id).
 
     Edges are oriented from the endpoint of lower (degree, id) to the higher
     one; every triangle is then found once, as a wedge at its lowest vertex
@@ -358,17 +358,17 @@ def triangle_counts(edges: DataFrame, a: str = "page_a", b: str = "page_b") -> D
         F.when(u_low, F.col("u")).otherwise(F.col("v")).alias("x"),
         F.when(u_low, F.col("v")).otherwise(F.col("u")).alias("y"),
     ))
-    o2 = oriented.select("x", F.col("y").alias("z"))
-    wedges = oriented.join(o2, "x").where(F.col("y") < F.col("z"))
-    closing = u.select(F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo"))
-    tri = wedges.join(
-        closing,
-        (F.greatest("y", "z") == F.col("hi")) & (F.least("y", "z") == F.col("lo")),
-        "left_semi",
-    )
-    return tri.select(F.explode(F.array("x", "y", "z")).alias("page_id")).groupBy("page_id").agg(
-        F.count(F.lit(1)).alias("n_triangles")
+    wedges = oriented.select("x", F.col("y").alias("p")).join(oriented.select("x", F.col("y").alias("q")), "x").where("p < q")
+    closing = oriented.select(
+        F.least("x", "y").alias("p"), F.greatest("x", "y").alias("q"), F.col("x").alias("y"), F.col("y").alias("z")
     )
+    return wedges.join(closing, ["p", "q"]).select("x", "y", "z")
+
+
+def triangle_counts(edges: DataFrame, a: str = "page_a", b: str = "page_b") -> DataFrame:
+    """Triangles through each vertex of an undirected graph (vertices in none are omitted)."""
+    corners = triangles(edges, a, b).select(F.explode(F.array("x", "y", "z")).alias("page_id"))
+    return corners.groupBy("page_id").agg(F.count(F.lit(1)).alias("n_triangles"))
 
 
 # --- redirect chains ------------------------------------------------------------------
