@@ -61,6 +61,12 @@ def word_piece_counts(spark: SparkSession, root: str, tokenizer_dir: str | None
     return token_counts.token_counts(read_table(spark, root, "documents").select("doc_id", "text"), list(ranks))
 
 
+def vocabulary_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Words, tokens and unknown words of each document by the vocabulary in ``word_pieces``, to size training runs."""
+    pieces = [row.piece for row in read_table(spark, root, "word_pieces").select("piece").distinct().collect()]
+    return token_counts.word_piece_counts(read_table(spark, root, "documents").select("doc_id", "text"), pieces)
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Documents without the 50-byte strings that earlier documents have, as counts and a digest of what is left."""
     kept = passages.without_repeated_passages(read_table(spark, root, "documents"))
