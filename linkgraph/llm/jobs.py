@@ -30,6 +30,15 @@ def line_deduplication(spark: SparkSession, root: str) -> DataFrame:
     return lines.without_repeated_lines(read_table(spark, root, "documents").select("doc_id", "text"))
 
 
+def near_equal_line_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Documents without the lines of 20 characters or more that nearly repeat an earlier one, letter by letter.
+
+    This finds menus, notices and signatures that differ in a number, a name or their case.
+    """
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return lines.without_repeated_lines(docs, lines.characters_of, shortest=20)
+
+
 def simhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Documents grouped by SimHash fingerprints of four-word shingles, at most four bits apart."""
     return simhash.simhash_groups(read_table(spark, root, "documents"), shingle_words=4, max_bits=4)

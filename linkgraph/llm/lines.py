@@ -1,6 +1,7 @@
 """Removing repeated lines across documents by an exact set-similarity join.
 
-A line is the set of its five-word shingles; one of fewer words is a single shingle.  A line goes when an
+A line is the set of its shingles, runs of five words or, as the caller chooses, of five characters; one of
+fewer words is a single shingle.  A line goes when an
 earlier line, in the order of document ids and places, is the same or has a Jaccard similarity of 0.8 or
 more with it.
 
@@ -17,6 +18,8 @@ neither are compared with the others.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,8 +36,19 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """(``doc_id``, ``place``, ``line``, ``words``, ``line_id``) of all lines that have words.
+def words_of(line: str) -> Column:
+    """The words of a line, between ASCII white space."""
+    return F.array_remove(F.split(line, " "), "")
+
+
+def characters_of(line: str) -> Column:
+    """The characters of a line in lower case, with one space for each run of white space and none outside."""
+    spaced = F.regexp_replace(F.lower(line), r"\p{IsWhite_Space}+", " ")
+    return F.array_remove(F.split(F.trim(spaced), ""), "")
+
+
+def _lines(docs: DataFrame, words_in: Callable[[str], Column], shortest: int) -> DataFrame:
+    """(``doc_id``, ``place``, ``line``, ``words``, ``line_id``) of all lines that have ``shortest`` words or more.
 
     ``line_id`` is a hash of the words.
     """
@@ -42,12 +56,8 @@ def _lines(docs: DataFrame) -> DataFrame:
     for separator in _SEPARATORS:
         text = F.replace(text, F.lit(separator), F.lit(" "))
     rows = docs.select("doc_id", F.posexplode(F.split(text, "\n")).alias("place", "line"))
-    rows = rows.select("*", _once(_words("line")).alias("words"))
-    return rows.where(F.size("words") > 0).withColumn("line_id", F.xxhash64("words"))
-
-
-def _words(line: str) -> Column:
-    return F.array_remove(F.split(line, " "), "")
+    rows = rows.select("*", _once(words_in("line")).alias("words"))
+    return rows.where(F.size("words") >= shortest).withColumn("line_id", F.xxhash64("words"))
 
 
 def _places(words: str) -> Column:
@@ -104,14 +114,17 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(shared * 9 >= (F.size("own") + F.size("other")) * 4).select("line_id").distinct()
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, words_in: Callable[[str], Column] = words_of, shortest: int = 1) -> DataFrame:
     """(``doc_id``, ``place``) of every line that repeats an earlier one; places count from 0.
 
     Lines of one to four words repeat only equal lines, and so does a line without spaces, whatever its length.
     Lines without words are never repeats.  Lines that differ in white space only are the same.  Null texts
     have no lines.
+
+    With ``characters_of`` for ``words_in``, all this holds for characters in place of words.  Lines of fewer than
+    ``shortest`` of them are compared with nothing.
     """
-    every = _lines(docs)
+    every = _lines(docs, words_in, shortest)
     lines = every.where(F.size("words") >= SHINGLE_WORDS)  # a single shingle has no similar ones to look for
     ranked = _with_shingles(lines.select("doc_id", "place", "line_id", "words"))
     ranked = ranked.select("doc_id", "place", "line_id", _once(_ranked(lines)).alias("ranked"))
@@ -136,7 +149,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     met = stored(met, "lines").alias("a")
     wanted = met.select("line_id", "at.doc_id", "at.place").distinct()
     texts = lines.select("line_id", "doc_id", "place", "line").join(wanted, ["line_id", "doc_id", "place"], "left_semi")
-    texts = texts.dropDuplicates(["line_id"]).select("line_id", _once(_words("line")).alias("words"))
+    texts = texts.dropDuplicates(["line_id"]).select("line_id", _once(words_in("line")).alias("words"))
     sets = stored(_with_shingles(texts), "sets")
 
     near = met.select("at", "n", "i", "line_id", F.explode(F.array("first", "usual")).alias("b")).alias("a")
@@ -154,14 +167,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return places.join(repeats, "line_id").where("similar or at != first").select("at.doc_id", "at.place")
 
 
-def without_repeated_lines(docs: DataFrame) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, words_in: Callable[[str], Column] = words_of, shortest: int = 1) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_removed``, how many those were.
 
     All rows and columns stay; a column named ``n_removed`` is replaced.  A text that loses all its lines
     is empty, and a null text stays null.  Documents with equal ids are taken for one: what goes from
-    one of them goes from all.
+    one of them goes from all.  ``words_in`` and ``shortest`` are those of ``repeated_lines``.
     """
-    gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("place").alias("gone"))
+    gone = repeated_lines(docs, words_in, shortest).groupBy("doc_id").agg(F.collect_set("place").alias("gone"))
     rest = [c for c in docs.columns if c != "n_removed"]
     rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row")).join(gone, "doc_id", "left")
     rows = rows.select("row", "gone", _once(F.when(F.col("gone").isNotNull(), F.split("row.text", "\n"))).alias("lines"))

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter, defaultdict
 
-from linkgraph.llm.lines import repeated_lines, without_repeated_lines
+import pytest
+
+from linkgraph.llm.jobs import near_equal_line_removal
+from linkgraph.llm.lines import characters_of, repeated_lines, without_repeated_lines
 
 SCHEMA = "place string, doc_id long, text string"
 
@@ -58,3 +62,47 @@ def test_short_lines_and_lines_without_spaces_go_when_they_repeat(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     assert sorted(map(tuple, repeated_lines(docs).collect())) == [(2, 0), (2, 4), (2, 5), (3, 0)]
     assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == {1: rows[0][2], 2: "\nRead more now\nhome", 3: ""}
+
+
+def _without_near_equal(rows) -> dict:
+    """By characters: every line with all earlier ones that share five characters with it."""
+    sizes, lines_with, out = [], defaultdict(list), {}
+    for doc, text in sorted(rows, key=lambda r: r[0]):
+        kept = []
+        for line in (text or "").split("\n"):
+            plain = " ".join(line.lower().split())
+            own = {plain[i : i + 5] for i in range(len(plain) - 4)} if len(plain) >= 20 else set()
+            shared = Counter(other for gram in own for other in lines_with[gram])
+            if not any(9 * n >= 4 * (len(own) + sizes[other]) for other, n in shared.items()):
+                kept.append(line)
+            for gram in own:
+                lines_with[gram].append(len(sizes))
+            sizes.append(len(own))
+        out[doc] = None if text is None else "\n".join(kept), (text or "").count("\n") + 1 - len(kept)
+    return out
+
+
+def test_lines_that_are_nearly_equal_by_characters(spark):
+    rnd = random.Random(6)
+    base = ["".join(rnd.choice("abcdé 日🙂") for _ in range(rnd.choice([18, 20, 22, 60, 200]))) for _ in range(25)]
+    rows = [(900, None), (901, ""), (902, "Written on 3 May by A. Writer\n\nWRITTEN\u3000on  4 May by A. Writer \n"), (903, "x" * 19), (904, "x" * 19)]
+    for doc in range(150):
+        lines = []
+        for _ in range(rnd.randrange(5)):
+            line = list(rnd.choice(base))
+            for _ in range(rnd.randrange(4)):
+                line[rnd.randrange(len(line))] = rnd.choice("abcd \t")
+            lines.append("".join(line).upper() if rnd.random() < 0.2 else "".join(line))
+        rows.append((doc, "\n".join(lines)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in without_repeated_lines(docs, characters_of, shortest=20).collect()}
+    assert got == _without_near_equal(rows) and sum(n for _, n in got.values()) > 100
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_near_equal_lines_of_stored_documents(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    rows = [tuple(r) for r in spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text").collect()]
+    got = near_equal_line_removal(spark, root)
+    assert got.columns == ["doc_id", "text", "n_removed"]
+    assert {r.doc_id: (r.text, r.n_removed) for r in got.collect()} == _without_near_equal(rows)
