@@ -117,7 +117,7 @@ def dead_end_pages(tables: LinkTables) -> DataFrame:
 
 def page_reciprocity(tables: LinkTables) -> DataFrame:
     """Per linking page: out-degree, returned links and their share."""
-    flags = reciprocity_flags(clean_resolved_edges(tables))
+    flags = reciprocity_flags(raw_edges(tables), dst="final_id")
     return flags.groupBy(F.col("source_id").alias("page_id")).agg(
         F.count(F.lit(1)).alias("out_degree"),
         F.sum(F.col("returned").cast("long")).alias("mutual_degree"),
@@ -135,7 +135,7 @@ def reciprocity_by_namespace(tables: LinkTables) -> DataFrame:
     Edges are first summed per source page (partial aggregation), so the join
     with ``page`` sees one row per source rather than one per edge.
     """
-    flags = reciprocity_flags(clean_resolved_edges(tables))
+    flags = reciprocity_flags(raw_edges(tables), dst="final_id")
     per_source = flags.groupBy("source_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("returned").cast("long")).alias("r")
     )

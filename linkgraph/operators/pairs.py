@@ -83,18 +83,23 @@ def reverse_edge_match(edges: DataFrame, src: str = "source_id", dst: str = "tar
 def reciprocity_flags(edges: DataFrame, src: str = "source_id", dst: str = "target_id") -> DataFrame:
     """Distinct non-self, non-NULL edges with ``returned`` = the reverse edge exists.
 
-    The rows are hash-partitioned once on the unordered pair key; both the
-    de-duplication and the window then reuse that partitioning, so the edge
-    list crosses the network once.  A page with a huge out-degree does not make
-    a hot partition, because its edges have as many different pair keys.
+    One aggregate per unordered pair finds the directions it is linked in, so
+    repeats go before the shuffle and the edge list crosses the network once.
+    A page with a huge out-degree does not make a hot partition, because its
+    edges have as many different pair keys.
     """
     s, t = F.col(src), F.col(dst)
     lo, hi = pair_key(s, t)
-    keyed = edges.where(s.isNotNull() & t.isNotNull() & (s != t)).select(
-        lo.alias("_lo"), hi.alias("_hi"), s.alias("source_id"), t.alias("target_id")
+    pairs = (
+        edges.where(s.isNotNull() & t.isNotNull() & (s != t))
+        .select(lo.alias("_lo"), hi.alias("_hi"), (s < t).alias("_fwd"))
+        .groupBy("_lo", "_hi")
+        .agg(F.min("_fwd").alias("_any"), F.max("_fwd").alias("_other"))
     )
-    deduped = keyed.repartition("_lo", "_hi").distinct()
-    w = Window.partitionBy("_lo", "_hi")
-    return deduped.select(
-        "source_id", "target_id", (F.count(F.lit(1)).over(w) == 2).alias("returned")
+    returned = F.col("_any") != F.col("_other")
+    each = pairs.select("_lo", "_hi", returned.alias("returned"), F.explode(F.array_distinct(F.array("_any", "_other"))).alias("_fwd"))
+    return each.select(
+        F.when(F.col("_fwd"), F.col("_lo")).otherwise(F.col("_hi")).alias("source_id"),
+        F.when(F.col("_fwd"), F.col("_hi")).otherwise(F.col("_lo")).alias("target_id"),
+        "returned",
     )
