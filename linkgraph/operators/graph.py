@@ -4,8 +4,8 @@ Every algorithm is a loop of joins and aggregates.  After each round the
 working set is written as Parquet under the session's shared checkpoint folder
 (see :func:`linkgraph.session.checkpoint_dir`) and read back, which cuts the
 lineage so plans stay small and a lost executor costs one round, not the whole
-computation.  Static inputs read by every round are checkpointed once, which
-keeps their partitioning.  Loops stop on a convergence test computed by Spark
+computation.  Static inputs read by every round are checkpointed once.  Loops
+stop on a convergence test computed by Spark
 (one small aggregate per round); no vertex or edge list is ever collected.
 """
 
