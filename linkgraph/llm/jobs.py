@@ -102,7 +102,7 @@ def page_main_texts(spark: SparkSession, root: str) -> DataFrame:
 URL_RULES = [
     ("org/", "allow"),
     ("example.org/es/", "block"),
-    ("example.org/en/1", "allow"),
+    ("example.org/en/1", "block"),
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 ]
