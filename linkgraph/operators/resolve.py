@@ -13,9 +13,9 @@ Relations built here (names used throughout the package):
   moved one hop to the redirect's destination.
 
 Plan shape.  ``pagelinks`` is by far the largest input and is heavily skewed on
-its target id, so every composite here touches it exactly once, through one
-equi-join on the target id (:func:`join_links_to_targets`), whose hot
-partitions adaptive execution splits.  Everything else (title matching, redirect
+its target id, so every composite here joins it exactly once, through one
+equi-join on the target id (:func:`join_links_to_targets`), which deals the
+rows of hot targets to several tasks.  Everything else (title matching, redirect
 resolution, de-duplication of link-target copies) happens on the link-target
 side, which is an order of magnitude smaller, before that join.
 """
@@ -27,6 +27,9 @@ from pyspark.sql import functions as F
 
 from linkgraph.sources.tables import LinkTables
 
+#: Link rows of one target that are joined in one task.
+HOT_LINKS = 250_000
+
 
 def _title_join(refs: DataFrame, ns: str, title: str, page: DataFrame) -> DataFrame:
     """Inner join of a table of title references with ``page`` on (namespace, title)."""
@@ -114,15 +117,40 @@ def link_rows(pagelinks: DataFrame) -> DataFrame:
     return pagelinks.select("pl_from", "pl_target_id")
 
 
-def join_links_to_targets(pagelinks: DataFrame, targets: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def hot_targets(pagelinks: DataFrame, most: int) -> DataFrame:
+    """(``hot_id``, ``parts``): link targets with over ``most`` rows, and how many parts of ``most`` rows they fill.
+
+    There are at most as many of them as ``most`` goes into the number of link rows, so they are broadcast.
+    """
+    counts = pagelinks.groupBy(F.col("pl_target_id").alias("hot_id")).agg(F.count(F.lit(1)).alias("n"))
+    hot = counts.where(F.col("n") > most).select("hot_id", F.ceil(F.col("n") / most).cast("int").alias("parts"))
+    return F.broadcast(hot)
+
+
+def join_links_to_targets(
+    pagelinks: DataFrame,
+    targets: DataFrame,
+    keep: tuple[str, ...] = (),
+    counted: DataFrame | None = None,
+    most: int = HOT_LINKS,
+) -> DataFrame:
     """``pagelinks`` rows joined with ``targets`` (keyed by ``lt_id``).
 
-    One link target can hold a large share of all link rows; adaptive execution
-    splits its partition.  Columns named in ``keep`` are carried along with the
-    two link columns.
+    One link target can hold a tenth or more of all link rows.  Rows of targets with over ``most`` of them are
+    dealt to parts by linking page, and those targets are repeated for each part, so that no task has to
+    hold all rows of one target.  Columns named in ``keep`` are carried along with the
+    two link columns.  ``counted`` is a link table with about the same counts, for when ``pagelinks`` is dear to compute twice.
     """
+    hot = hot_targets(pagelinks if counted is None else counted, most)
+    parts = F.coalesce("parts", F.lit(1))
     pl = pagelinks.select("pl_from", "pl_target_id", *keep)
-    return pl.join(targets, pl["pl_target_id"] == targets["lt_id"], "inner")
+    pl = pl.join(hot, pl["pl_target_id"] == hot["hot_id"], "left").select(
+        "pl_from", "pl_target_id", *keep, F.pmod(F.xxhash64("pl_from"), parts).cast("int").alias("_part")
+    )
+    copies = targets.join(hot, targets["lt_id"] == hot["hot_id"], "left").select(
+        *targets.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("_copy")
+    )
+    return pl.join(copies, (F.col("pl_target_id") == F.col("lt_id")) & (F.col("_part") == F.col("_copy"))).drop("_part", "_copy")
 
 
 def raw_edges(tables: LinkTables) -> DataFrame:

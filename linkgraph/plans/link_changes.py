@@ -42,7 +42,7 @@ def changed_mutual_pairs(tables: LinkTables, links_after: DataFrame) -> DataFram
     rt = resolved_target_pages(tables.linktarget, tables.page, tables.redirect)
     before = tables.pagelinks.select("pl_from", "pl_target_id", F.lit(0).alias("v"))
     after = links_after.select("pl_from", "pl_target_id", F.lit(1).alias("v"))
-    joined = join_links_to_targets(before.unionByName(after), rt, keep=("v",))
+    joined = join_links_to_targets(before.unionByName(after), rt, keep=("v",), counted=tables.pagelinks)
     edges = joined.select(
         F.col("pl_from").alias("s"), F.col("final_id").alias("t"), "v"
     ).where(F.col("s").isNotNull() & (F.col("s") != F.col("t")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from linkgraph import jobs
 from linkgraph.operators import link_reports, quality, updates
+from linkgraph.operators.resolve import join_links_to_targets
 from linkgraph.plans import link_changes
 from linkgraph.plans.page_pairs import MUTUAL_PAGE_PAIRS_SQL, PAGE_PAIRS_AS_WRITTEN_SQL
 from support import assert_matches_sql
@@ -71,6 +72,20 @@ def test_adaptive_execution_splits_the_hot_partition(spark, skewed_root, skew_se
     assert "skew=true" in _final_plan(df)
 
 
+def test_rows_of_a_hot_target_are_joined_in_several_tasks(spark, skew_settings):
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1g")
+    rows = [(i % 3000, 7) for i in range(4000)] + [(i, i) for i in range(20)] + [(None, 7), (None, 8)]
+    links = spark.createDataFrame(rows, "pl_from long, pl_target_id long")
+    targets = spark.createDataFrame([(7, 70), (7, 71), (8, 80), (99, 990)], "lt_id long, page_id long")
+    joined = join_links_to_targets(links, targets, most=500)
+    assert joined.columns == ["pl_from", "pl_target_id", "lt_id", "page_id"]
+    pages = {7: (70, 71), 8: (80,)}
+    want = [(s, t, t, p) for s, t in rows for p in pages.get(t, ())]
+    assert sorted(map(tuple, joined.collect()), key=repr) == sorted(want, key=repr)
+    tasks = joined.where("lt_id = 7").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 3 and max(r["count"] for r in tasks) < 8000 / 2
+
+
 @pytest.mark.parametrize("name,reference", [
     ("page_link_degrees", link_reports.PAGE_LINK_DEGREES_SQL),
     ("page_reciprocity", link_reports.PAGE_RECIPROCITY_SQL),
