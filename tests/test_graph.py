@@ -195,3 +195,14 @@ def test_strongly_connected_components_of_no_edges(spark):
     from linkgraph.operators.graph import strongly_connected
 
     assert strongly_connected(spark.createDataFrame([], "source_id long, target_id long")).collect() == []
+
+
+STAR = [(0, i) for i in range(1, 12)] + [(i, i + 1) for i in range(1, 8)] + [(5, 0), (9, 2)]
+
+
+def test_page_rank_with_links_of_a_page_in_several_lists(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LIST_LENGTH", 3)
+    edges = spark.createDataFrame(STAR, "source_id long, target_id long")
+    got = {r.page_id: r["rank"] for r in graph.page_rank(spark.range(14).withColumnRenamed("id", "page_id"), edges).collect()}
+    want = oracle.pagerank(set(range(14)), STAR)
+    assert set(got) == set(want) and all(abs(got[v] - want[v]) <= 1e-4 * want[v] for v in want)
