@@ -206,3 +206,11 @@ def test_page_rank_with_links_of_a_page_in_several_lists(spark, monkeypatch):
     got = {r.page_id: r["rank"] for r in graph.page_rank(spark.range(14).withColumnRenamed("id", "page_id"), edges).collect()}
     want = oracle.pagerank(set(range(14)), STAR)
     assert set(got) == set(want) and all(abs(got[v] - want[v]) <= 1e-4 * want[v] for v in want)
+
+
+def test_hits_with_links_of_a_page_in_several_lists(spark, monkeypatch):
+    monkeypatch.setattr(graph, "LIST_LENGTH", 3)
+    got = {r.page_id: (r.hub, r.authority) for r in graph.hits(spark.createDataFrame(STAR, "source_id long, target_id long")).collect()}
+    want = oracle.hits(STAR)
+    assert set(got) == set(want)
+    assert all(abs(x - y) <= max(1e-3 * y, 1e-9) for v in want for x, y in zip(got[v], want[v], strict=True))
