@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from linkgraph.llm.passages import without_repeated_passages
+import numpy as np
+
+from linkgraph.llm.passages import DROPPED_BITS, _packed_hashes, _unpacked_hashes, without_repeated_passages
 
 SCHEMA = "kept string, doc_id long, text string"
 
@@ -40,3 +42,11 @@ def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([("x", 1, "y" * 70)] * 2 + [("x", 2, "z" + "y" * 55)], SCHEMA)
     assert sorted((r.doc_id, r.n_removed) for r in without_repeated_passages(docs).collect()) == [(1, 0), (1, 0), (2, 55)]
     assert without_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_hashes_take_less_than_half_their_size():
+    hashes = np.unique(np.random.default_rng(3).integers(0, 2**64, 20_000, np.uint64) >> DROPPED_BITS)
+    packed = _packed_hashes(hashes)
+    assert len(packed) < 4 * len(hashes)
+    assert (_unpacked_hashes(packed) == hashes).all()
+    assert len(_unpacked_hashes(_packed_hashes(hashes[:0]))) == 0
