@@ -11,6 +11,8 @@ from linkgraph.session import stored
 from linkgraph.sources.tables import LinkTables
 
 DISAMBIGUATION = "_(disambiguation)"
+#: Names whose beginnings are listed in one task, about.
+NAMES_IN_TASK = 20_000
 
 
 def title_suggestions(tables: LinkTables, most: int = 10) -> DataFrame:
@@ -26,13 +28,16 @@ def title_suggestions(tables: LinkTables, most: int = 10) -> DataFrame:
         "namespace", "name", F.coalesce("resolved_target_id", "page_id").alias("page_id")
     )
     ranked = names.distinct().join(page_link_degrees(tables).select("page_id", "in_degree"), "page_id")
+    # A name has as many beginnings as characters, so names are dealt to tasks by their number, not by their size.
+    tasks = max(int(names.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-tables.page.count() // NAMES_IN_TASK))
     ends = F.explode(F.sequence(F.lit(1), F.length("name"))).alias("end")
-    prefixes = ranked.select("namespace", "page_id", "in_degree", "name", ends)
-    prefixes = prefixes.select("namespace", F.col("name").substr(F.lit(1), F.col("end")).alias("prefix"), "page_id", "in_degree").distinct()
+    prefixes = ranked.repartition(tasks, "namespace", "name").select("namespace", "page_id", "in_degree", "name", ends)
+    prefixes = prefixes.select("namespace", F.col("name").substr(F.lit(1), F.col("end")).alias("prefix"), "page_id", "in_degree")
     order = Window.partitionBy("namespace", "prefix").orderBy(F.desc("in_degree"), "page_id")
-    return prefixes.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).select(
+    # A page that several names lead to has one dense rank, so its copies can go after the ranking.
+    return prefixes.withColumn("rank", F.dense_rank().over(order)).where(F.col("rank") <= most).select(
         "namespace", "prefix", "rank", "page_id", "in_degree"
-    )
+    ).distinct()
 
 
 def shared_targets(pairs: DataFrame, edges: DataFrame) -> DataFrame:
