@@ -40,6 +40,16 @@ def test_ids_equal_the_library(ranks, library):
             assert list(own.merged(match.encode())) == list(own.match_ids[match]) or match.encode() in ranks
 
 
+def test_small_vocabularies_merge_like_the_library():
+    for merges in ([], [b"ab"], [b"bc", b"ab", b"abc", b"aa", b"aaa", b"aabc", b"ca"]):
+        ranks = {token: i for i, token in enumerate([*(bytes([b]) for b in range(256)), *merges])}
+        library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        rnd, own = random.Random(3), BytePairTokenizer(ranks)
+        for size in range(40):
+            text = "".join(rnd.choice("abc") for _ in range(size))
+            assert own.encode(text) == library.encode_ordinary(text)
+
+
 def test_documents_keep_their_rows_and_columns(spark, ranks, library):
     texts = [None, "", "Über den Wolken", "same", "same", "x" * 50_000]
     docs = spark.createDataFrame([(i // 2, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, ids string")
