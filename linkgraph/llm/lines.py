@@ -7,7 +7,7 @@ more with it.
 
 The join follows the prefix principle: with the shingles of every line in one order, rarest first, two similar
 lines share a shingle within the first ``n - ceil(0.8 * n) + 1`` of their n shingles.  Only lines that
-share such a shingle meet, those whose lengths or places of the shared shingle rule out the
+share such a shingle meet, those whose lengths or number of shared shingles rule out the
 similarity are passed over, and the rest are compared in full.  Rarity comes from counts of all
 shingles in a fixed number of slots, so the order is small enough to be sent to every task.
 
@@ -28,6 +28,8 @@ from linkgraph.session import stored
 SHINGLE_WORDS = 5
 #: Slots of the table of shingle counts, a power of two.
 SLOTS = 1 << 14
+#: Bits of a shingle's hash that tell it from others of its slot.
+_HASH_BITS = 48
 _SEPARATORS = "\t\x0b\x0c\r"
 
 
@@ -36,6 +38,14 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _spaced(text: str) -> Column:
+    """A text with spaces for the other separators of words."""
+    spaced = F.col(text)
+    for separator in _SEPARATORS:
+        spaced = F.replace(spaced, F.lit(separator), F.lit(" "))
+    return spaced
+
+
 def words_of(line: str) -> Column:
     """The words of a line, between ASCII white space."""
     return F.array_remove(F.split(line, " "), "")
@@ -52,10 +62,7 @@ def _lines(docs: DataFrame, words_in: Callable[[str], Column], shortest: int) ->
 
     ``line_id`` is a hash of the words.
     """
-    text = F.col("text")
-    for separator in _SEPARATORS:
-        text = F.replace(text, F.lit(separator), F.lit(" "))
-    rows = docs.select("doc_id", F.posexplode(F.split(text, "\n")).alias("place", "line"))
+    rows = docs.select("doc_id", F.posexplode(F.split(_spaced("text"), "\n")).alias("place", "line"))
     rows = rows.select("*", _once(words_in("line")).alias("words"))
     return rows.where(F.size("words") >= shortest).withColumn("line_id", F.xxhash64("words"))
 
@@ -70,9 +77,14 @@ def _shingle(words: str, place: Column) -> Column:
 
 
 def _with_shingles(lines: DataFrame) -> DataFrame:
-    """Put ``shingles``, hashes of the distinct runs of ``SHINGLE_WORDS`` words, in place of ``words``."""
+    """Put ``shingles``, hashes of the distinct runs of ``SHINGLE_WORDS`` words, in place of ``words``.
+
+    Lines of fewer words have none.
+    """
     rest = [c for c in lines.columns if c != "words"]
-    runs = lines.select(*rest, _once(F.transform(_places("words"), lambda i: _shingle("words", i))).alias("runs"))
+    hashes = F.transform(_places("words"), lambda i: _shingle("words", i))
+    hashes = F.when(F.size("words") >= SHINGLE_WORDS, hashes).otherwise(F.array().cast("array<bigint>"))
+    runs = lines.select(*rest, _once(hashes).alias("runs"))
     return runs.select(*rest, _once(F.array_distinct("runs")).alias("shingles"))
 
 
@@ -80,38 +92,70 @@ def _slot(shingle: Column) -> Column:
     return shingle.bitwiseAND(SLOTS - 1).cast("int")
 
 
-def _ranked(lines: DataFrame) -> Column:
-    """The column ``shingles`` as numbers that sort alike for all lines: by the count of a shingle's slot, then by hash."""
+def _ranks(lines: DataFrame) -> Column:
+    """An array with the place of each slot in the order of shingles, the least used first, as the upper bits of a number."""
     each = lines.select("words", F.explode(_places("words")).alias("i")).select(_slot(_shingle("words", F.col("i"))).alias("slot"))
     ranks = [0] * SLOTS  # the driver holds a number for each slot, whatever the size of the table
     for rank, row in enumerate(each.groupBy("slot").count().orderBy("count", "slot").collect()):
-        ranks[row["slot"]] = rank
-    table = F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
-    low = (1 << 48) - 1
-    return F.transform("shingles", lambda s: F.shiftleft(F.get(table, _slot(s)), 48).bitwiseOR(F.shiftrightunsigned(s, 16).bitwiseAND(low)))
+        ranks[row["slot"]] = rank << _HASH_BITS
+    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
+
+
+def _ranked(ranks: Column) -> Column:
+    """The column ``shingles`` as numbers that sort alike for all lines: by the rank of a shingle's slot, then by hash."""
+    low = (1 << _HASH_BITS) - 1
+    # Spark sorts arrays several times faster if no item can be null.
+    return F.transform("shingles", lambda s: F.coalesce(F.get(ranks, _slot(s)), F.lit(0)).bitwiseOR(s.bitwiseAND(low)))
+
+
+def _needed(n: Column, m: Column) -> Column:
+    """Shingles that lines of n and m shingles must share for a similarity of 0.8."""
+    return F.ceil((n + m) * 4 / F.lit(9.0) - 1e-9)
 
 
-def _needed(a: str, b: str) -> Column:
-    """Shingles that lines of a and b shingles must share for a similarity of 0.8."""
-    return F.ceil((F.col(a) + F.col(b)) * 4 / F.lit(9.0) - 1e-9)
+def _after_prefix(n: Column) -> Column:
+    """Shingles of a line of n that are not in its prefix."""
+    return F.ceil(n * 0.8 - 1e-9).cast("int") - 1
 
 
-def _can_match(a: str, b: str) -> Column:
-    """Whether a similarity of 0.8 is possible if this is the first shingle, in their order, that both lines have.
+def _may_match(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Those of ``pairs (line_id, earlier)`` that may be similar, judged by the shingles that their prefixes share.
 
-    Then all others that they share come after it in both.
+    The prefix that ends first in the order of shingles has no other shingle of the other line, so all
+    further ones that the two share come after it.
     """
-    n, m, i, j = (F.col(f"{x}.{y}") for x, y in ((a, "n"), (b, "n"), (a, "i"), (b, "i")))
-    return (n * 5 >= m * 4) & (m * 5 >= n * 4) & (F.least(n - i, m - j) >= _needed(f"{a}.n", f"{b}.n"))
+    a = prefixes.select("line_id", F.struct("n", "last", "keys").alias("a"))
+    b = prefixes.select(F.col("line_id").alias("earlier"), F.struct("n", "last", "keys").alias("b"))
+    both = pairs.distinct().join(a, "line_id").join(b, "earlier")
+    after = F.when(F.col("a.last") <= F.col("b.last"), _after_prefix(F.col("a.n"))).otherwise(_after_prefix(F.col("b.n")))
+    most = F.size(F.array_intersect("a.keys", "b.keys")) + after
+    return both.where(most >= _needed(F.col("a.n"), F.col("b.n"))).select("line_id", "earlier")
+
 
+def _similar(pairs: DataFrame, prefixes: DataFrame, docs: DataFrame, words_in: Callable[[str], Column]) -> DataFrame:
+    """The ``line_id`` of all ``pairs (line_id, earlier)`` that have a similarity of 0.8 or more.
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``line_id`` of all ``pairs (line_id, earlier)`` that have a similarity of 0.8 or more."""
+    Only texts with lines that may match are read for it.
+    """
+    pairs = stored(_may_match(pairs, prefixes), "pairs")
+    wanted = pairs.select(F.explode(F.array("line_id", "earlier")).alias("line_id")).distinct()
+    wanted = prefixes.select("line_id", "at.doc_id", "at.place").join(wanted, "line_id", "left_semi")
+    wanted = stored(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted")), "wanted")
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("wanted", _once(F.split(_spaced("text"), "\n")).alias("lines"))
+    texts = texts.select("lines", F.explode("wanted").alias("one")).select("one.line_id", F.get("lines", F.col("one.place")).alias("line"))
+    texts = texts.select("line_id", _once(words_in("line")).alias("words")).where(F.xxhash64("words") == F.col("line_id"))
+    sets = stored(_with_shingles(texts.dropDuplicates(["line_id"])), "sets")
     a = sets.select("line_id", F.col("shingles").alias("own"))
     b = sets.select(F.col("line_id").alias("earlier"), F.col("shingles").alias("other"))
-    both = pairs.distinct().join(a, "line_id").join(b, "earlier")
-    shared = F.size(F.array_intersect("own", "other"))
-    return both.where(shared * 9 >= (F.size("own") + F.size("other")) * 4).select("line_id").distinct()
+    both = pairs.join(a, "line_id").join(b, "earlier")
+    enough = F.size(F.array_intersect("own", "other")) >= _needed(F.size("own"), F.size("other"))
+    return both.where(enough).select("line_id").distinct()
+
+
+def _first_places(lines: DataFrame) -> DataFrame:
+    """Each ``line_id`` with its first place and how often it occurs."""
+    first = F.min(F.struct("doc_id", "place")).alias("at")
+    return lines.groupBy("line_id").agg(first, F.count("place").alias("times"), F.max("n").alias("n"), F.max("last").alias("last"))
 
 
 def repeated_lines(docs: DataFrame, words_in: Callable[[str], Column] = words_of, shortest: int = 1) -> DataFrame:
@@ -125,45 +169,39 @@ def repeated_lines(docs: DataFrame, words_in: Callable[[str], Column] = words_of
     ``shortest`` of them are compared with nothing.
     """
     every = _lines(docs, words_in, shortest)
-    lines = every.where(F.size("words") >= SHINGLE_WORDS)  # a single shingle has no similar ones to look for
-    ranked = _with_shingles(lines.select("doc_id", "place", "line_id", "words"))
-    ranked = ranked.select("doc_id", "place", "line_id", _once(_ranked(lines)).alias("ranked"))
-    prefix = F.size("ranked") - F.ceil(F.size("ranked") * 0.8 - 1e-9).cast("int") + 1
-    keys = ranked.select(
-        "line_id", "doc_id", "place", F.size("ranked").alias("n"),
-        F.posexplode(F.slice(F.sort_array("ranked"), F.lit(1), prefix)).alias("i", "key"),
-    )
-
-    # Lines that have a key in common, with the earliest and the most frequent of them.
-    own = F.struct("at", "line_id", "n", "i")
+    ranks = _ranks(every.where(F.size("words") >= SHINGLE_WORDS))  # a single shingle has no similar ones to look for
+    ranked = _with_shingles(every.select("doc_id", "place", "line_id", "words"))
+    ranked = ranked.select("doc_id", "place", "line_id", _once(F.sort_array(_ranked(ranks))).alias("ranked"))
+    n = F.size("ranked")
+    ranked = ranked.select("doc_id", "place", "line_id", n.alias("n"), F.slice("ranked", F.lit(1), n - _after_prefix(n)).alias("keys"))
+    lines = stored(ranked.withColumn("last", F.get("keys", F.size("keys") - 1)), "lines")
+
+    # Lines that have a key in common.  Most keys belong to one line, so they travel with nothing but its id.
+    keys = lines.select(F.explode("keys").alias("key"), "line_id").repartition("key")
+    shared = keys.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high")
+    met = stored(keys.join(shared.select("key").hint("shuffle_hash"), "key").distinct(), "met")
+    prefixes = met.groupBy("line_id").agg(F.collect_list("key").alias("keys"))
+    prefixes = stored(_first_places(lines.where("n > 0")).join(prefixes, "line_id"), "prefixes")
+
+    # They are compared with the earliest and the most frequent line of each key first.
+    own = F.struct("at", "line_id", "n")
     of_key = Window.partitionBy("key")
-    met = (
-        keys.repartition("key")
-        .groupBy("key", "line_id")
-        .agg(F.min(F.struct("doc_id", "place")).alias("at"), F.count("place").alias("times"), F.min("n").alias("n"), F.min("i").alias("i"))
-        .withColumn("lines", F.count("key").over(of_key))
-        .withColumn("first", F.min(own).over(of_key))
-        .withColumn("usual", F.max_by(own, F.struct("times", "line_id")).over(of_key))
-        .where("lines > 1")
+    met = met.join(prefixes.drop("keys", "last"), "line_id").select(
+        "*", F.count("key").over(of_key).alias("lines"), F.min(own).over(of_key).alias("first"),
+        F.max_by(own, F.struct("times", "line_id")).over(of_key).alias("usual"),
     )
-    met = stored(met, "lines").alias("a")
-    wanted = met.select("line_id", "at.doc_id", "at.place").distinct()
-    texts = lines.select("line_id", "doc_id", "place", "line").join(wanted, ["line_id", "doc_id", "place"], "left_semi")
-    texts = texts.dropDuplicates(["line_id"]).select("line_id", _once(words_in("line")).alias("words"))
-    sets = stored(_with_shingles(texts), "sets")
-
-    near = met.select("at", "n", "i", "line_id", F.explode(F.array("first", "usual")).alias("b")).alias("a")
-    near = near.where((F.col("b.at") < F.col("a.at")) & _can_match("a", "b")).select("line_id", F.col("b.line_id").alias("earlier"))
-    found = stored(_similar(near, sets), "similar")
+    met = stored(met, "meetings").alias("a")
+    can_match = (F.col("b.at") < F.col("a.at")) & (F.col("a.n") * 5 >= F.col("b.n") * 4) & (F.col("b.n") * 5 >= F.col("a.n") * 4)
+    pair = [F.col("a.line_id"), F.col("b.line_id").alias("earlier")]
+    near = met.select("at", "n", "line_id", F.explode(F.array("first", "usual")).alias("b")).alias("a").where(can_match)
+    found = stored(_similar(near.select(*pair), prefixes, docs, words_in), "similar")
     rest = met.where("lines > 2").join(found, "line_id", "left_anti").alias("a")
-    others = met.select("key", "at", "line_id", "n", "i").alias("b")
-    more = rest.join(others, (F.col("a.key") == F.col("b.key")) & (F.col("b.at") < F.col("a.at")) & _can_match("a", "b"))
-    similar = found.union(_similar(more.select("a.line_id", F.col("b.line_id").alias("earlier")), sets))
-
-    places = stored(every.select("line_id", F.struct("doc_id", "place").alias("at")), "places")
-    firsts = places.groupBy("line_id").agg(F.min("at").alias("first"), F.count("at").alias("times"))
-    similar = similar.withColumn("similar", F.lit(True))
-    repeats = firsts.join(similar, "line_id", "left").where("times > 1 or similar")
+    more = rest.join(met.select("key", "at", "line_id", "n").alias("b"), (F.col("a.key") == F.col("b.key")) & can_match)
+    similar = found.union(_similar(more.select(*pair), prefixes, docs, words_in)).withColumn("similar", F.lit(True))
+
+    firsts = lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("place").alias("times"))
+    repeats = stored(firsts.join(similar, "line_id", "left").where("times > 1 or similar").drop("times"), "repeats")
+    places = lines.select("line_id", F.struct("doc_id", "place").alias("at"))
     return places.join(repeats, "line_id").where("similar or at != first").select("at.doc_id", "at.place")
 
 
@@ -175,6 +213,7 @@ def without_repeated_lines(docs: DataFrame, words_in: Callable[[str], Column] =
     one of them goes from all.  ``words_in`` and ``shortest`` are those of ``repeated_lines``.
     """
     gone = repeated_lines(docs, words_in, shortest).groupBy("doc_id").agg(F.collect_set("place").alias("gone"))
+    gone = stored(gone, "gone")  # its size is then known, and the texts need not travel if it is small
     rest = [c for c in docs.columns if c != "n_removed"]
     rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row")).join(gone, "doc_id", "left")
     rows = rows.select("row", "gone", _once(F.when(F.col("gone").isNotNull(), F.split("row.text", "\n"))).alias("lines"))

@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from linkgraph.llm import lines
 from linkgraph.llm.jobs import near_equal_line_removal
 from linkgraph.llm.lines import characters_of, repeated_lines, without_repeated_lines
+from linkgraph.session import stored
 
 SCHEMA = "place string, doc_id long, text string"
 
@@ -106,3 +108,21 @@ def test_near_equal_lines_of_stored_documents(spark, data_dir, folder):
     got = near_equal_line_removal(spark, root)
     assert got.columns == ["doc_id", "text", "n_removed"]
     assert {r.doc_id: (r.text, r.n_removed) for r in got.collect()} == _without_near_equal(rows)
+
+
+def test_texts_of_lines_that_share_too_few_runs_are_not_compared(spark, monkeypatch):
+    compared = []
+
+    def noted(df, name):
+        kept = stored(df, name)
+        if name == "sets":
+            compared.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(lines, "stored", noted)
+    parts = [" ".join(f"w{part}_{i}" for i in range(50)) for part in range(7)]
+    # Any two of these lines have one part in common, a third of their words.
+    triples = [(0, 1, 2), (0, 3, 4), (0, 5, 6), (1, 3, 5), (1, 4, 6), (2, 3, 6), (2, 4, 5)]
+    rows = [("x", doc, " ".join(parts[p] for p in triple)) for doc, triple in enumerate(triples)]
+    assert repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect() == []
+    assert sum(compared) == 0
